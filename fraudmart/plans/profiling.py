@@ -156,3 +156,99 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.log_loss(_scored(spark, data_dir), "fraud_label", "risk_score")
+
+
+# Reference SQL (DuckDB dialect) over the delivered tables, stating the same
+# results as the jobs above; the test suite compares the two.
+
+CLASS_DISTRIBUTION_SQL = """
+SELECT fraud_label, count(*)::BIGINT AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM db_transaction GROUP BY fraud_label
+"""
+
+CARD_AGE_BAND_SQL = """
+SELECT id AS card_id, card_age,
+       CASE WHEN card_age < 60 THEN 'New' WHEN card_age < 120 THEN 'Stable' ELSE 'Long term' END AS card_age_category
+FROM db_card
+"""
+
+BALANCE_BAND_SQL = """
+SELECT id AS transaction_id, account_balance,
+       CASE WHEN account_balance < 1000 THEN 'Low' WHEN account_balance < 5000 THEN 'Average'
+            ELSE 'Above Average' END AS account_balance_category
+FROM db_transaction
+"""
+
+POPULATION_BAND_SQL = """
+SELECT id AS location_id, name, population,
+       CASE WHEN population >= 10000000 THEN 'Mega City' WHEN population >= 1000000 THEN 'Large City'
+            WHEN population >= 100000 THEN 'Medium City' WHEN population > 0 THEN 'Small City'
+            ELSE 'Unknown' END AS population_category
+FROM db_location
+"""
+
+ROC_AUC_SQL = """
+WITH per_score AS (
+  SELECT risk_score AS score,
+         count(*) FILTER (WHERE fraud_label)::DOUBLE AS pos,
+         count(*) FILTER (WHERE NOT fraud_label)::DOUBLE AS neg
+  FROM db_transaction GROUP BY risk_score),
+curve AS (
+  SELECT pos, neg,
+         coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+  FROM per_score)
+SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (neg_below + neg / 2)) / (sum(pos) * sum(neg)) END AS roc_auc,
+       sum(pos)::BIGINT AS positives, sum(neg)::BIGINT AS negatives
+FROM curve
+"""
+
+AVERAGE_PRECISION_SQL = """
+WITH per_score AS (
+  SELECT risk_score AS score,
+         count(*) FILTER (WHERE fraud_label)::DOUBLE AS pos,
+         count(*) FILTER (WHERE NOT fraud_label)::DOUBLE AS neg
+  FROM db_transaction GROUP BY risk_score),
+curve AS (
+  SELECT pos,
+         sum(pos) OVER (ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS tp,
+         sum(neg) OVER (ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS fp
+  FROM per_score)
+SELECT CASE WHEN sum(pos) > 0 THEN sum(pos * tp / (tp + fp)) / sum(pos) END AS average_precision
+FROM curve
+"""
+
+BINARY_METRICS_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE fraud_label AND risk_score >= 0.5)::BIGINT AS tp,
+         count(*) FILTER (WHERE NOT fraud_label AND risk_score >= 0.5)::BIGINT AS fp,
+         count(*) FILTER (WHERE fraud_label AND risk_score < 0.5)::BIGINT AS fn,
+         count(*) FILTER (WHERE NOT fraud_label AND risk_score < 0.5)::BIGINT AS tn
+  FROM db_transaction),
+pr AS (
+  SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+            CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall
+  FROM c)
+SELECT tp, fp, fn, tn, precision::DOUBLE AS precision, recall::DOUBLE AS recall,
+       (CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END)::DOUBLE AS f1
+FROM pr
+"""
+
+LOG_LOSS_SQL = """
+SELECT avg(CASE WHEN fraud_label THEN -ln(least(greatest(risk_score, 1e-15), 1 - 1e-15))
+                ELSE -ln(1 - least(greatest(risk_score, 1e-15), 1 - 1e-15)) END) AS log_loss,
+       count(*)::BIGINT AS rows
+FROM db_transaction
+"""
+
+SOURCE_EXTRACT_SQL = """
+SELECT 'db_transaction' AS source, count(*)::BIGINT AS rows FROM db_transaction
+UNION ALL SELECT 'db_card', count(*) FROM db_card
+UNION ALL SELECT 'db_user', count(*) FROM db_user
+UNION ALL SELECT 'db_location', count(*) FROM db_location
+UNION ALL SELECT 'db_state', count(*) FROM db_state
+UNION ALL SELECT 'db_device', count(*) FROM db_device
+UNION ALL SELECT 'db_authentication', count(*) FROM db_authentication
+UNION ALL SELECT 'db_merchant', count(*) FROM db_merchant
+UNION ALL SELECT 'txn_file', count(*) FROM txn_file
+"""

@@ -340,3 +340,23 @@ def normalize_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmapped_cities(stored_validated(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) of the export flattened by its foreign keys.
+RELATIONAL_FLATTEN_SQL = """
+SELECT t.id AS transaction_id, u.id AS user_id, t.transaction_amount, t.transaction_type, t.timestamp,
+       t.account_balance, d.device_type, t.ip_address_flag, l.name AS location, m.merchant_category,
+       c.card_type, c.card_age, a.authentication_method, t.transaction_distance, t.risk_score,
+       t.is_weekend, t.fraud_label, t.daily_transaction_count, t.avg_transaction_amount_7d,
+       t.failed_transaction_count_7d, t.previous_fraudulent_activity,
+       c.id AS card_id, u.age, u.gender, d.id AS device_id, l.id AS location_id, l.population,
+       s.id AS state_id, s.name AS state_name, a.id AS authentication_id, m.id AS merchant_id
+FROM db_transaction t
+LEFT JOIN db_card c ON t.card_fk = c.id
+LEFT JOIN db_user u ON c.user_fk = u.id
+LEFT JOIN db_device d ON t.device_fk = d.id
+LEFT JOIN db_location l ON t.location_fk = l.id
+LEFT JOIN db_state s ON l.state_fk = s.id
+LEFT JOIN db_authentication a ON t.authentication_fk = a.id
+LEFT JOIN db_merchant m ON t.merchant_fk = m.id
+"""

@@ -81,3 +81,14 @@ def top_fraud_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device type from the relational store; the star does not carry devices."""
     return fraud_summary(relational_flatten_job(spark, data_dir), ["device_type"])
+
+
+# Reference SQL (DuckDB dialect): fraud totals per device over the flattened export.
+DEVICE_FRAUD_SUMMARY_SQL = """
+SELECT d.device_type, count(*)::BIGINT AS transactions,
+       count(*) FILTER (WHERE t.fraud_label)::BIGINT AS fraud_rows,
+       count(*) FILTER (WHERE t.fraud_label) / count(*) AS fraud_rate,
+       sum(t.transaction_amount)::DECIMAL(30,2) AS amount
+FROM db_transaction t LEFT JOIN db_device d ON t.device_fk = d.id
+GROUP BY d.device_type
+"""
