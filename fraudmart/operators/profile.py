@@ -151,7 +151,7 @@ def approx_distinct(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -
     ).first().asDict()
     small = [c for c, n in estimates.items() if n < exact_below]
     if small:
-        distinct = long_values(df, small).groupBy("column_name", "value").agg()
+        distinct = long_values(df, small).distinct()
         exact = distinct.groupBy("column_name").count().collect()
         estimates.update({c: 0 for c in small})
         estimates.update({row["column_name"]: row["count"] for row in exact})
