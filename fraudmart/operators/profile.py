@@ -143,16 +143,19 @@ def profile(df: DataFrame) -> DataFrame:
 
 def approx_distinct(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Estimated distinct non-null values per column (HyperLogLog++, relative
-    standard deviation ``rsd``). Columns estimated below ``exact_below`` are
-    counted exactly in a second pass, which is cheap because they have few
-    values; so small counts are exact."""
-    estimates = df.agg(
-        *[F.approx_count_distinct(c, rsd).alias(c) for c in df.columns]
-    ).first().asDict()
+    standard deviation ``rsd``).
+
+    Cells are unpivoted and each column keeps one sketch, merged map-side, so
+    only one small sketch per column and task is shuffled. Columns estimated
+    below ``exact_below`` are counted exactly in a second pass, which is cheap
+    because they have few values; so small counts are exact."""
+    cells = long_values(df)
+    sketches = cells.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n")).collect()
+    estimates = {c: 0 for c in df.columns}
+    estimates.update({row["column_name"]: row["n"] for row in sketches})
     small = [c for c, n in estimates.items() if n < exact_below]
     if small:
-        distinct = long_values(df, small).distinct()
-        exact = distinct.groupBy("column_name").count().collect()
+        exact = long_values(df, small).distinct().groupBy("column_name").count().collect()
         estimates.update({c: 0 for c in small})
         estimates.update({row["column_name"]: row["count"] for row in exact})
     spark = df.sparkSession
