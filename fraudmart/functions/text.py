@@ -7,14 +7,19 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Outer white space: ASCII white space plus Unicode separators such as the
+# Outer white space: ASCII white space (space, tab, line feed, vertical tab,
+# form feed, carriage return) and the Unicode space separators, among them the
 # non-breaking space, which plain trim() leaves in place.
-_OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+WHITE_SPACE = (
+    " \t\n\x0b\x0c\r"
+    "\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_space(col: Column | str) -> Column:
     """Remove leading and trailing spaces, tabs and non-breaking spaces."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _OUTER_SPACE, "")
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
 
 
 def title_case(col: Column | str) -> Column:

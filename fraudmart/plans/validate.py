@@ -28,20 +28,22 @@ def _money(col: Column) -> Column:
     return F.bround(col, 2).cast(MONEY)
 
 
-def canonicalize(raw: DataFrame) -> DataFrame:
+def canonicalize(raw: DataFrame, *, id_trimmed: bool = False) -> DataFrame:
     """Typed, canonical form of raw rows plus ``_reasons``, the broken rules.
 
     Text loses outer white space; known categories take their known spelling
     (``Tokyo`` reads ``Tokio``); the timestamp is parsed strictly; money is
     rounded half-even to cents; 0/1 flags become booleans. Position columns
-    ``_file`` and ``_row`` pass through when present.
+    ``_file`` and ``_row`` pass through when present. ``id_trimmed`` says the
+    id was already stripped, so it passes through unchanged and an existing
+    partitioning by id is kept.
     """
     c = {name: F.col(name) for name in domain.TRANSACTION_COLUMNS}
     text = {
         name: canonical_value(c[name], domain.KNOWN_VALUES[name], domain.CITY_ALIASES if name == "location" else None)
         for name in domain.KNOWN_VALUES
     }
-    text["transaction_id"] = strip_space(c["transaction_id"])
+    text["transaction_id"] = c["transaction_id"] if id_trimmed else strip_space(c["transaction_id"])
     text["user_id"] = strip_space(c["user_id"])
     ts = parse_timestamp(strip_space(c["timestamp"]))
 
@@ -93,8 +95,16 @@ def latest_per_transaction(valid: DataFrame) -> DataFrame:
 
 
 def validated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validated transaction table, computed from the raw file."""
-    valid, _ = split_valid(canonicalize(read_txn_file_ordered(spark, data_dir)))
+    """The validated transaction table, computed from the raw file.
+
+    Raw rows are hash-partitioned by their trimmed id first. Grouping by id
+    needs that shuffle anyway; placing it before the row-level work spreads the
+    canonicalization over all reducers, whatever the layout of the input files,
+    and the survivor aggregate then runs without another exchange.
+    """
+    raw = read_txn_file_ordered(spark, data_dir)
+    keyed = raw.withColumn("transaction_id", strip_space(F.col("transaction_id"))).repartition("transaction_id")
+    valid, _ = split_valid(canonicalize(keyed, id_trimmed=True))
     return latest_per_transaction(valid)
 
 
