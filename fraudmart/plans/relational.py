@@ -360,3 +360,12 @@ LEFT JOIN db_state s ON l.state_fk = s.id
 LEFT JOIN db_authentication a ON t.authentication_fk = a.id
 LEFT JOIN db_merchant m ON t.merchant_fk = m.id
 """
+
+
+def export_store_jdbc(store: dict[str, DataFrame], url: str, properties: dict[str, str] | None = None) -> None:
+    """Copy the stored relational store to a database over JDBC, parents before
+    children; each table is replaced."""
+    from fraudmart.sources.files import write_jdbc
+
+    for name in STORE_TABLES:
+        write_jdbc(store[name], url, name, {**(properties or {}), "truncate": "true"}, mode="overwrite")

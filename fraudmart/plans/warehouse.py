@@ -472,3 +472,12 @@ def star_row_count_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     expected_fact = ids.agg(F.count_distinct("transaction_id")).first()[0]
     expected = {"fact_transaction": expected_fact, "dim_risk_flags": 4}
     return star_row_count_check(star, expected)
+
+
+def export_star_jdbc(star: dict[str, DataFrame], url: str, properties: dict[str, str] | None = None) -> None:
+    """Copy the stored star to a database over JDBC, dimensions before the fact.
+    Each table is replaced, so a full reload never appends duplicates."""
+    from fraudmart.sources.files import write_jdbc
+
+    for name in STAR_TABLES:
+        write_jdbc(star[name], url, name, {**(properties or {}), "truncate": "true"}, mode="overwrite")
