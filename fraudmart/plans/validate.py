@@ -135,3 +135,16 @@ def transaction_file_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw transaction file, writing the validated table and the
     quarantine of invalid rows (with reasons); returns the validated table."""
     return stored_validated(spark, data_dir)
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid raw rows per broken rule (a row breaking several rules counts
+    under each), from the stored quarantine."""
+    folder = storage.job_folder(spark, "validated", _fingerprint(spark, data_dir))
+    stored_validated(spark, data_dir)
+    quarantine = storage.read_published(spark, f"{folder}/quarantine")
+    return (
+        quarantine.select(F.explode(F.split("reasons", ",")).alias("reason"))
+        .groupBy("reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
