@@ -9,6 +9,7 @@ only ever see training rows; held-out rows are scored unresampled.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.operators import metrics
 from fraudmart.operators.resample import borderline_smote, smote, svm_smote, undersample
-from fraudmart.operators.sampling import exact_split, seeded_rank_within
+from fraudmart.operators.sampling import exact_split, quota_segments
 from fraudmart.plans.export import model_dataset
 from fraudmart.sources import storage
 
@@ -159,28 +160,37 @@ def holdout_split(dataset: DataFrame, seed: int = SEED) -> DataFrame:
     return split.select("transaction_id", F.when(F.col("_in_sample"), "test").otherwise("train").alias("split"))
 
 
-def _half_up(x: Column) -> Column:
-    return F.floor(x + F.lit(0.5))
+def _half_up(x: float) -> int:
+    return math.floor(x + 0.5)
 
 
 def stratified_split(dataset: DataFrame, seed: int = SEED) -> DataFrame:
     """Per label with n rows: round(0.2 n) test, then round(0.25 of the rest)
     validation, the remainder train (halves round up)."""
-    ranked = seeded_rank_within(dataset.select("transaction_id", "fraud_label"), "fraud_label", seed, "stratified", ["transaction_id"])
-    test = _half_up(F.lit(0.2) * F.col("_group_rows"))
-    validation = _half_up(F.lit(0.25) * (F.col("_group_rows") - test))
-    split = (
-        F.when(F.col("_rank") <= test, "test")
-        .when(F.col("_rank") <= test + validation, "validation")
-        .otherwise("train")
+
+    def cuts(_: object, n: int) -> list[int]:
+        test = _half_up(0.2 * n)
+        return [test, test + _half_up(0.25 * (n - test))]
+
+    segments = quota_segments(
+        dataset.select("transaction_id", "fraud_label"), seed, "stratified", ["transaction_id"], cuts, group="fraud_label"
     )
-    return ranked.select("transaction_id", "fraud_label", split.alias("split"))
+    split = F.when(F.col("_segment") == 0, "test").when(F.col("_segment") == 1, "validation").otherwise("train")
+    return segments.select("transaction_id", "fraud_label", split.alias("split"))
 
 
 def stratified_folds(train: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Fold 0..folds-1 per training row; per label the fold sizes differ by at most one."""
-    ranked = seeded_rank_within(train.select("transaction_id", "fraud_label"), "fraud_label", seed, "folds", ["transaction_id"])
-    return ranked.select("transaction_id", "fraud_label", F.pmod(F.col("_rank") - 1, F.lit(folds)).cast("int").alias("fold"))
+    """Fold 0..folds-1 per training row; per label the folds are consecutive
+    runs of a seeded order whose sizes differ by at most one."""
+
+    def cuts(_: object, n: int) -> list[int]:
+        size, extra = divmod(n, folds)
+        return list(itertools.accumulate(size + (1 if i < extra else 0) for i in range(folds - 1)))
+
+    segments = quota_segments(
+        train.select("transaction_id", "fraud_label"), seed, "folds", ["transaction_id"], cuts, group="fraud_label"
+    )
+    return segments.select("transaction_id", "fraud_label", F.col("_segment").cast("int").alias("fold"))
 
 
 def class_weight(train: DataFrame) -> DataFrame:

@@ -49,3 +49,32 @@ def test_rank_within_group(spark):
         assert r["_group_rows"] == {True: 100, False: 200, None: 1}[r["flag"]]
     for group, ranks in by_group.items():
         assert sorted(ranks) == list(range(1, len(ranks) + 1))
+
+
+def _brute_segments(rows, cuts_for):
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(r["g"], []).append(r)
+    out = {}
+    for members in groups.values():
+        members.sort(key=lambda r: (r["_draw"], r["key"]))
+        cuts = cuts_for(members[0]["g"], len(members))
+        for rank, r in enumerate(members, start=1):
+            out[r["key"]] = sum(1 for c in cuts if rank > c)
+    return out
+
+
+def test_quota_segments_match_full_ranking(spark):
+    from fraudmart.functions.seeded import uniform
+    from fraudmart.operators.sampling import quota_segments
+
+    # Odd groups on purpose: a null group, a one-row group and a two-row group.
+    rows = [(str(i), "big" if i % 7 else "small") for i in range(20000)] + [("n1", None), ("one", "tiny"), ("a", "two"), ("b", "two")]
+    df = spark.createDataFrame(rows, "key string, g string")
+
+    def cuts_for(_, n):
+        return [0, round(0.2 * n), round(0.2 * n) + round(0.25 * (n - round(0.2 * n))), n]
+
+    got = {r["key"]: r["_segment"] for r in quota_segments(df.repartition(5), 42, "t", ["key"], cuts_for, group="g").collect()}
+    draws = df.withColumn("_draw", uniform(42, "t", F.col("key"))).collect()
+    assert got == _brute_segments(draws, cuts_for)
