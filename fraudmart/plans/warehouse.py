@@ -9,6 +9,7 @@ a load that stops partway resumes where it stopped and a rerun changes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -342,12 +343,22 @@ def load_star(
         ),
     }
     star: dict[str, DataFrame] = {}
+    if stop_after is None:
+        # The dimensions do not depend on each other: build them concurrently,
+        # so small dimension jobs share the cluster instead of queueing.
+        with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+            built = pool.map(
+                lambda name: (name, storage.ensure_published(spark, f"{folder}/{name}", builders[name])), DIMENSIONS
+            )
+            star.update(dict(built))
+        star["fact_transaction"] = storage.ensure_published(spark, f"{folder}/fact_transaction", builders["fact_transaction"])
+        return {name: star[name] for name in STAR_TABLES}
     written = 0
     for name in STAR_TABLES:
         table_dir = f"{folder}/{name}"
         stored = storage.read_published(spark, table_dir)
         if stored is None:
-            if stop_after is not None and written >= stop_after:
+            if written >= stop_after:
                 raise LoadInterrupted(f"load stopped before {name}")
             storage.publish_parquet(builders[name](), table_dir)
             written += 1
