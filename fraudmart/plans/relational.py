@@ -16,7 +16,7 @@ from fraudmart import domain
 from fraudmart.functions.seeded import pick_index
 from fraudmart.operators import reconcile as rc
 from fraudmart.operators.keys import with_dense_key
-from fraudmart.plans.validate import stored_validated
+from fraudmart.plans.validate import VALIDATED_TRANSACTIONS_SQL, stored_validated
 from fraudmart.sources import storage
 from fraudmart.sources.pages import extract_city_populations, latest_populations
 from fraudmart.sources.tables import SCHEMAS, read_database, read_table, table_path
@@ -369,3 +369,22 @@ def export_store_jdbc(store: dict[str, DataFrame], url: str, properties: dict[st
 
     for name in STORE_TABLES:
         write_jdbc(store[name], url, name, {**(properties or {}), "truncate": "true"}, mode="overwrite")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, with the validated table as a CTE.
+_VALIDATED_CTE = f"WITH validated_transactions AS ({VALIDATED_TRANSACTIONS_SQL})"
+
+UNMAPPED_CITIES_SQL = _VALIDATED_CTE + """
+SELECT location AS city, count(*)::BIGINT AS rows
+FROM validated_transactions
+WHERE location NOT IN ('Sydney', 'Melbourne', 'Mumbai', 'Delhi', 'Bangalore', 'Hyderabad', 'Pune',
+                       'Tokio', 'Nagoya', 'London', 'Birmingham', 'New York', 'Los Angeles', 'Chicago',
+                       'Houston', 'San Francisco')
+GROUP BY location
+"""
+
+NORMALIZE_CARDS_SQL = _VALIDATED_CTE + """
+SELECT DISTINCT user_id || '_' || card_type || '_' || card_age::VARCHAR AS id, card_type, card_age,
+       user_id AS user_fk
+FROM validated_transactions
+"""

@@ -148,3 +148,84 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+# Reference SQL (DuckDB dialect) of the validated table, reading the raw file in
+# its stored row order; it states the same rules as canonicalize() above.
+VALIDATED_TRANSACTIONS_SQL = r"""
+WITH raw AS (
+  SELECT row_number() OVER () AS pos, * FROM txn_file
+),
+stripped AS (
+  SELECT pos,
+    regexp_replace(transaction_id, '^[\s\p{Z}\x0b]+|[\s\p{Z}\x0b]+$', '', 'g') AS transaction_id,
+    regexp_replace(user_id, '^[\s\p{Z}\x0b]+|[\s\p{Z}\x0b]+$', '', 'g') AS user_id,
+    transaction_amount, account_balance, transaction_distance, risk_score, card_age,
+    daily_transaction_count, avg_transaction_amount_7d, failed_transaction_count_7d,
+    ip_address_flag, is_weekend, fraud_label, previous_fraudulent_activity,
+    regexp_replace(timestamp, '^[\s\p{Z}\x0b]+|[\s\p{Z}\x0b]+$', '', 'g') AS ts_text,
+    regexp_replace(transaction_type, '^[\s\p{Z}\x0b]+|[\s\p{Z}\x0b]+$', '', 'g') AS transaction_type,
+    regexp_replace(device_type, '^[\s\p{Z}\x0b]+|[\s\p{Z}\x0b]+$', '', 'g') AS device_type,
+    regexp_replace(location, '^[\s\p{Z}\x0b]+|[\s\p{Z}\x0b]+$', '', 'g') AS location,
+    regexp_replace(merchant_category, '^[\s\p{Z}\x0b]+|[\s\p{Z}\x0b]+$', '', 'g') AS merchant_category,
+    regexp_replace(card_type, '^[\s\p{Z}\x0b]+|[\s\p{Z}\x0b]+$', '', 'g') AS card_type,
+    regexp_replace(authentication_method, '^[\s\p{Z}\x0b]+|[\s\p{Z}\x0b]+$', '', 'g') AS authentication_method,
+    timestamp IS NULL AS ts_missing
+  FROM raw
+),
+typed AS (
+  SELECT pos, transaction_id, user_id,
+    round_even(transaction_amount::DECIMAL(38, 10), 2)::DECIMAL(20, 2) AS transaction_amount,
+    CASE lower(transaction_type) WHEN 'pos' THEN 'POS' WHEN 'online' THEN 'Online'
+      WHEN 'atm withdrawal' THEN 'ATM Withdrawal' WHEN 'bank transfer' THEN 'Bank Transfer'
+      ELSE transaction_type END AS transaction_type,
+    CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?')
+      THEN try_cast(replace(ts_text, 'T', ' ') AS TIMESTAMP) END AS timestamp,
+    round_even(account_balance::DECIMAL(38, 10), 2)::DECIMAL(20, 2) AS account_balance,
+    CASE lower(device_type) WHEN 'mobile' THEN 'Mobile' WHEN 'laptop' THEN 'Laptop'
+      WHEN 'tablet' THEN 'Tablet' ELSE device_type END AS device_type,
+    ip_address_flag = 1 AS ip_address_flag,
+    CASE lower(location) WHEN 'sydney' THEN 'Sydney' WHEN 'melbourne' THEN 'Melbourne'
+      WHEN 'mumbai' THEN 'Mumbai' WHEN 'delhi' THEN 'Delhi' WHEN 'bangalore' THEN 'Bangalore'
+      WHEN 'hyderabad' THEN 'Hyderabad' WHEN 'pune' THEN 'Pune' WHEN 'tokio' THEN 'Tokio'
+      WHEN 'tokyo' THEN 'Tokio' WHEN 'nagoya' THEN 'Nagoya' WHEN 'london' THEN 'London'
+      WHEN 'birmingham' THEN 'Birmingham' WHEN 'new york' THEN 'New York'
+      WHEN 'los angeles' THEN 'Los Angeles' WHEN 'chicago' THEN 'Chicago'
+      WHEN 'houston' THEN 'Houston' WHEN 'san francisco' THEN 'San Francisco'
+      ELSE location END AS location,
+    CASE lower(merchant_category) WHEN 'clothing' THEN 'Clothing' WHEN 'electronics' THEN 'Electronics'
+      WHEN 'groceries' THEN 'Groceries' WHEN 'restaurants' THEN 'Restaurants' WHEN 'travel' THEN 'Travel'
+      ELSE merchant_category END AS merchant_category,
+    CASE lower(card_type) WHEN 'credit' THEN 'Credit' WHEN 'debit' THEN 'Debit'
+      WHEN 'prepaid' THEN 'Prepaid' WHEN 'charge' THEN 'Charge' ELSE card_type END AS card_type,
+    card_age,
+    CASE lower(authentication_method) WHEN 'biometric' THEN 'Biometric' WHEN 'otp' THEN 'OTP'
+      WHEN 'password' THEN 'Password' WHEN 'pin' THEN 'PIN' ELSE authentication_method END AS authentication_method,
+    round_even(transaction_distance::DECIMAL(38, 10), 2)::DECIMAL(20, 2) AS transaction_distance,
+    risk_score,
+    is_weekend = 1 AS is_weekend,
+    fraud_label = 1 AS fraud_label,
+    daily_transaction_count, avg_transaction_amount_7d, failed_transaction_count_7d,
+    previous_fraudulent_activity = 1 AS previous_fraudulent_activity,
+    (transaction_id IS NOT NULL AND user_id IS NOT NULL AND transaction_amount IS NOT NULL
+      AND transaction_type IS NOT NULL AND NOT ts_missing AND account_balance IS NOT NULL
+      AND device_type IS NOT NULL AND ip_address_flag IS NOT NULL AND location IS NOT NULL
+      AND merchant_category IS NOT NULL AND card_type IS NOT NULL AND card_age IS NOT NULL
+      AND authentication_method IS NOT NULL AND transaction_distance IS NOT NULL
+      AND risk_score IS NOT NULL AND is_weekend IS NOT NULL AND fraud_label IS NOT NULL
+      AND daily_transaction_count IS NOT NULL AND avg_transaction_amount_7d IS NOT NULL
+      AND failed_transaction_count_7d IS NOT NULL AND previous_fraudulent_activity IS NOT NULL
+      AND transaction_amount >= 0 AND risk_score BETWEEN 0 AND 1
+      AND ip_address_flag IN (0, 1) AND is_weekend IN (0, 1) AND fraud_label IN (0, 1)
+      AND previous_fraudulent_activity IN (0, 1)) AS complete
+  FROM stripped
+)
+SELECT transaction_id, user_id, transaction_amount, transaction_type, timestamp, account_balance,
+       device_type, ip_address_flag, location, merchant_category, card_type, card_age,
+       authentication_method, transaction_distance, risk_score, is_weekend, fraud_label,
+       daily_transaction_count, avg_transaction_amount_7d, failed_transaction_count_7d,
+       previous_fraudulent_activity
+FROM typed
+WHERE complete AND timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY pos DESC) = 1
+"""
