@@ -252,3 +252,30 @@ UNION ALL SELECT 'db_authentication', count(*) FROM db_authentication
 UNION ALL SELECT 'db_merchant', count(*) FROM db_merchant
 UNION ALL SELECT 'txn_file', count(*) FROM txn_file
 """
+
+# Title case of trimmed text: first letter of each space-separated word upper case.
+_TITLE = (
+    "array_to_string(list_transform(string_split(lower(regexp_replace({c}, "
+    "'^[\\s\\p{{Z}}\\x0b]+|[\\s\\p{{Z}}\\x0b]+$', '', 'g')), ' '), "
+    "lambda w: upper(w[1:1]) || w[2:]), ' ')"
+)
+
+AUTHENTICATION_CLASS_SQL = f"""
+SELECT method, CASE WHEN method IN ('Biometric', 'Otp') THEN 'Secure'
+                    WHEN method IN ('Password', 'Pin') THEN 'Insecure' ELSE 'Unknown' END AS category,
+       count(*)::BIGINT AS rows
+FROM (SELECT {_TITLE.format(c="authentication_method")} AS method
+      FROM txn_file WHERE authentication_method IS NOT NULL)
+GROUP BY method
+"""
+
+MERCHANT_CLASS_SQL = f"""
+SELECT category, CASE WHEN category = 'Groceries' THEN 'Everyday'
+                      WHEN category IN ('Travel', 'Restaurants') THEN 'Luxury'
+                      WHEN category IN ('Electronics', 'Clothing') THEN 'Consumable' ELSE 'Unknown' END
+                 AS merchant_type,
+       count(*)::BIGINT AS rows
+FROM (SELECT {_TITLE.format(c="merchant_category")} AS category
+      FROM txn_file WHERE merchant_category IS NOT NULL)
+GROUP BY category
+"""

@@ -388,3 +388,16 @@ SELECT DISTINCT user_id || '_' || card_type || '_' || card_age::VARCHAR AS id, c
        user_id AS user_fk
 FROM validated_transactions
 """
+
+NORMALIZE_LOOKUPS_SQL = _VALIDATED_CTE + """
+SELECT 'device' AS table_name, row_number() OVER (ORDER BY min(transaction_id), device_type) AS id,
+       device_type AS value
+FROM validated_transactions GROUP BY device_type
+UNION ALL
+SELECT 'authentication', row_number() OVER (ORDER BY min(transaction_id), authentication_method),
+       authentication_method
+FROM validated_transactions GROUP BY authentication_method
+UNION ALL
+SELECT 'merchant', row_number() OVER (ORDER BY min(transaction_id), merchant_category), merchant_category
+FROM validated_transactions GROUP BY merchant_category
+"""

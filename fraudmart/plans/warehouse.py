@@ -492,3 +492,30 @@ def export_star_jdbc(star: dict[str, DataFrame], url: str, properties: dict[str,
 
     for name in STAR_TABLES:
         write_jdbc(star[name], url, name, {**(properties or {}), "truncate": "true"}, mode="overwrite")
+
+
+# Reference SQL (DuckDB dialect) of the two value-keyed dimensions, with the
+# validated table as a CTE.
+def _with_validated(body: str) -> str:
+    from fraudmart.plans.validate import VALIDATED_TRANSACTIONS_SQL
+
+    return f"WITH validated_transactions AS ({VALIDATED_TRANSACTIONS_SQL})\n{body}"
+
+
+DIM_TIME_SQL = _with_validated("""
+SELECT row_number() OVER (ORDER BY year, month, day, hour, is_weekend) AS time_tk, year, month, day, hour, is_weekend
+FROM (
+  SELECT DISTINCT year(timestamp)::INT AS year, month(timestamp)::INT AS month, day(timestamp)::INT AS day,
+         hour(timestamp)::INT AS hour, is_weekend
+  FROM (SELECT timestamp, is_weekend FROM db_transaction
+        UNION ALL SELECT timestamp, is_weekend FROM validated_transactions))
+""")
+
+DIM_RISK_FLAGS_SQL = _with_validated("""
+SELECT row_number() OVER (ORDER BY ip_address_flag, previous_fraudulent_activity) AS risk_flags_tk,
+       ip_address_flag, previous_fraudulent_activity
+FROM (
+  SELECT DISTINCT ip_address_flag, previous_fraudulent_activity
+  FROM (SELECT ip_address_flag, previous_fraudulent_activity FROM db_transaction
+        UNION ALL SELECT ip_address_flag, previous_fraudulent_activity FROM validated_transactions))
+""")
