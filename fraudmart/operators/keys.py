@@ -65,3 +65,17 @@ def with_dense_key(
         .withColumn(key, F.col("_dense_offset") + position + 1)
         .drop("_dense_id", "_dense_part", "_dense_offset")
     )
+
+
+def with_dense_key_within(df: DataFrame, group: str, order: Sequence[Column], key: str) -> DataFrame:
+    """Add ``key`` numbering the rows 1..n within each value of ``group`` in
+    ``order`` (which must be total within a group), without one task per group.
+
+    Rows are numbered globally over (group, order) and each group's start is
+    subtracted using a small table with one row per group value."""
+    numbered = with_dense_key(df, [F.col(group).asc_nulls_first(), *order], "_global_key")
+    starts = numbered.groupBy(F.col(group).alias("_group_value")).agg(F.min("_global_key").alias("_start"))
+    joined = numbered.join(starts, F.col(group).eqNullSafe(F.col("_group_value")))
+    return joined.withColumn(key, F.col("_global_key") - F.col("_start") + 1).drop(
+        "_global_key", "_group_value", "_start"
+    )

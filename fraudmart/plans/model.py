@@ -15,10 +15,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassifier, GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.operators import metrics
+from fraudmart.operators.keys import with_dense_key_within
 from fraudmart.operators.resample import borderline_smote, smote, svm_smote, undersample
 from fraudmart.operators.sampling import exact_split, quota_segments
 from fraudmart.plans.export import model_dataset
@@ -81,47 +82,64 @@ def full_grid() -> list[dict[str, float]]:
 
 
 def label_codes(dataset: DataFrame, columns: Sequence[str] = TEXT_FEATURES) -> DataFrame:
-    """Code 0..k-1 of each distinct non-null value per text column, in binary order.
-
-    The distinct values of a categorical column form a small vocabulary, so
-    each column's values are numbered in one window partition."""
+    """Code 0..k-1 of each distinct non-null value per text column, in binary order."""
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
     values = dataset.select(F.inline(cells)).filter(F.col("value").isNotNull()).distinct()
-    return values.withColumn(
-        "code", (F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1).cast("int")
-    )
+    numbered = with_dense_key_within(values, "column_name", [F.col("value")], "_code")
+    return numbered.select("column_name", "value", (F.col("_code") - 1).cast("int").alias("code"))
+
+
+# Vocabularies up to this many values per column are inlined as map literals;
+# larger ones are joined instead of being sent through the driver.
+INLINE_VOCABULARY = 10_000
 
 
 def _code_maps(codes: DataFrame) -> dict[str, Column]:
-    """Map literal per column from the fitted vocabulary (a few values per column)."""
+    """Map literal per column whose fitted vocabulary is small enough to inline."""
+    sizes = {r["column_name"]: r["n"] for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    small = [c for c, n in sizes.items() if n <= INLINE_VOCABULARY]
     vocab: dict[str, list[tuple[str, int]]] = {}
-    for row in codes.collect():
-        vocab.setdefault(row["column_name"], []).append((row["value"], row["code"]))
+    if small:
+        for row in codes.filter(F.col("column_name").isin(small)).collect():
+            vocab.setdefault(row["column_name"], []).append((row["value"], row["code"]))
     return {
         column: F.create_map(*[F.lit(x) for value, code in sorted(pairs) for x in (value, code)])
         for column, pairs in vocab.items()
     }
 
 
-def encoded_vector(codes: DataFrame) -> Column:
-    """The 23 features as doubles in model order; text features take their
-    code, booleans 1.0 or 0.0, and nulls or unseen values NaN."""
+def with_codes(dataset: DataFrame, codes: DataFrame, columns: Sequence[str] = TEXT_FEATURES) -> DataFrame:
+    """Add ``<column>_code`` (double, null when the value is null or unseen) for
+    each text column: a map lookup for small vocabularies, a join otherwise."""
     maps = _code_maps(codes)
+    out = dataset
+    for column in columns:
+        if column in maps:
+            out = out.withColumn(f"{column}_code", F.try_element_at(maps[column], F.col(column)).cast("double"))
+        else:
+            column_codes = codes.filter(F.col("column_name") == column).select(
+                F.col("value").alias(f"_{column}_value"), F.col("code").cast("double").alias(f"{column}_code")
+            )
+            out = out.join(column_codes, F.col(column) == F.col(f"_{column}_value"), "left").drop(f"_{column}_value")
+    return out
+
+
+def encoded_vector() -> Column:
+    """The 23 features as doubles in model order, over a table with the
+    ``<column>_code`` columns of :func:`with_codes`; booleans are 1.0 or 0.0,
+    and nulls or unseen values NaN."""
     parts = []
     for column in FEATURES:
-        if column in TEXT_FEATURES:
-            value = F.try_element_at(maps[column], F.col(column)) if column in maps else F.lit(None)
-        else:
-            value = F.col(column)
+        value = F.col(f"{column}_code") if column in TEXT_FEATURES else F.col(column)
         parts.append(F.coalesce(value.cast("double"), F.lit(float("nan"))))
     return F.array(*parts)
 
 
 def feature_table(dataset: DataFrame, codes: DataFrame) -> DataFrame:
-    return dataset.select(
+    return with_codes(dataset, codes).select(
         "transaction_id",
         F.col("fraud_label").cast("int").alias("label"),
-        encoded_vector(codes).alias("features"),
+        encoded_vector().alias("features"),
     )
 
 
@@ -131,8 +149,9 @@ def one_hot_positions(dataset: DataFrame, codes: DataFrame) -> DataFrame:
     widths = codes.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("width"))
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in TEXT_FEATURES])
     long = dataset.select("transaction_id", F.inline(cells))
+    # widths has one row per text column.
     return (
-        long.join(F.broadcast(codes), ["column_name", "value"], "left")
+        long.join(codes, ["column_name", "value"], "left")
         .join(F.broadcast(widths), "column_name", "left")
         .select(
             "transaction_id",
@@ -420,16 +439,12 @@ def fraud_model_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = dataset.join(split, "transaction_id")
     train = rows.filter(F.col("split") == "train")
     codes = label_codes(train)
-    maps = _code_maps(codes)
-    indexed = rows.select(
+    indexed = with_codes(rows, codes).select(
         "transaction_id",
         "split",
         F.col("fraud_label").cast("double").alias("label"),
         *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in (*NUMERIC_FEATURES, *FLAG_FEATURES)],
-        *[
-            (F.try_element_at(maps[c], F.col(c)) if c in maps else F.lit(None)).cast("double").alias(f"{c}_code")
-            for c in TEXT_FEATURES
-        ],
+        *[f"{c}_code" for c in TEXT_FEATURES],
     )
     widths = {r["column_name"]: r["n"] for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     # One indicator per training category, none dropped; null or unseen sets none.
