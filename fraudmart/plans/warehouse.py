@@ -395,9 +395,13 @@ def check_fact_grain(spark: SparkSession, data_dir: str, star: dict[str, DataFra
 
 
 def warehouse_etl(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Build and load the star, check the fact grain, and report stored row counts."""
+    """Build and load the star, check the fact grain and every table's stored
+    row count against its sources, and report the stored row counts."""
     star = load_star(spark, data_dir, as_of)
     check_fact_grain(spark, data_dir, star)
+    failed = star_row_count_check(star, expected_star_counts(spark, data_dir)).filter(~F.col("ok")).collect()
+    if failed:
+        raise AssertionError(f"stored star row counts differ from their sources: {[r.asDict() for r in failed]}")
     return star_row_counts(star)
 
 
@@ -474,15 +478,48 @@ def fact_transaction_job(spark: SparkSession, data_dir: str, as_of: str | dateti
     return load_star(spark, data_dir, as_of)["fact_transaction"]
 
 
+def expected_star_counts(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    """Row counts the star must have, counted straight from the sources by
+    distinct natural key, independently of how the tables are built."""
+    db, valid = _parts(spark, data_dir)
+    txn = db["db_transaction"]
+    users = db["db_user"].select(F.col("id").alias("_uid"))
+    cards = (
+        db["db_card"].join(users, F.col("user_fk") == F.col("_uid"), "left")
+        .select("card_type", F.col("_uid").alias("user_id"), "card_age")
+        .unionByName(valid.select("card_type", "user_id", "card_age"))
+    )
+    cities = (
+        db["db_location"].filter(F.col("name").isNotNull()).select(title_case(F.col("name")).alias("v"))
+        .unionByName(valid.select(title_case(F.col("location")).alias("v")))
+    )
+    methods = db["db_authentication"].select(title_case(F.col("authentication_method")).alias("v")).unionByName(
+        valid.select(title_case(F.col("authentication_method")).alias("v"))
+    )
+    categories = db["db_merchant"].select(title_case(F.col("merchant_category")).alias("v")).unionByName(
+        valid.select(title_case(F.col("merchant_category")).alias("v"))
+    )
+    hours = txn.select(*_hour_parts(F.col("timestamp")), "is_weekend").unionByName(
+        valid.select(*_hour_parts(F.col("timestamp")), "is_weekend")
+    )
+    flags = txn.select(*_FLAG_KEY).unionByName(valid.select(*_FLAG_KEY))
+    ids = txn.select(F.col("id").alias("transaction_id")).unionByName(valid.select("transaction_id"))
+    # Distinct counts treat null as a value, as the dimensions do.
+    return {
+        "dim_card": cards.distinct().count(),
+        "dim_location": cities.distinct().count(),
+        "dim_authentication": methods.distinct().count(),
+        "dim_merchant": categories.distinct().count(),
+        "dim_time": hours.distinct().count(),
+        "dim_risk_flags": flags.distinct().count(),
+        "fact_transaction": ids.distinct().count(),
+    }
+
+
 def star_row_count_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stored star against the row counts the sources imply: one fact
-    row per distinct transaction id and at most four flag pairs."""
+    """Check every stored star table against the row count its sources imply."""
     star = load_star(spark, data_dir)
-    db = read_database(spark, data_dir)["db_transaction"].select(F.col("id").alias("transaction_id"))
-    ids = db.unionByName(stored_validated(spark, data_dir).select("transaction_id"))
-    expected_fact = ids.agg(F.count_distinct("transaction_id")).first()[0]
-    expected = {"fact_transaction": expected_fact, "dim_risk_flags": 4}
-    return star_row_count_check(star, expected)
+    return star_row_count_check(star, expected_star_counts(spark, data_dir))
 
 
 def export_star_jdbc(star: dict[str, DataFrame], url: str, properties: dict[str, str] | None = None) -> None:

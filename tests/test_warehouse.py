@@ -117,3 +117,13 @@ def test_interrupted_load_resumes_to_clean_result(spark, small_dir):
         assert a == b
         if name not in ("dim_card", "dim_authentication"):
             assert a == clean[name]
+
+
+def test_row_count_check_flags_planted_faults(spark, small_dir):
+    star = warehouse.load_star(spark, small_dir)
+    expected = warehouse.expected_star_counts(spark, small_dir)
+    planted = {**expected, "dim_merchant": expected["dim_merchant"] + 1, "dim_missing": 3}
+    rows = {r["table_name"]: r for r in warehouse.star_row_count_check(star, planted).collect()}
+    assert not rows["dim_merchant"]["ok"]
+    assert rows["dim_missing"]["actual"] is None and not rows["dim_missing"]["ok"]
+    assert all(rows[name]["ok"] for name in warehouse.STAR_TABLES if name != "dim_merchant")
