@@ -72,3 +72,25 @@ def test_text_date_parts_slices_positions(spark):
 def test_clean_number(spark):
     got = _column(spark, ["1 000 000[3]", "12 345", "n/a", "8196213[38]"], "string", clean_number)
     assert got == [1000000, 12345, None, 8196213]
+
+
+def test_exact_quartiles_match_numpy(spark):
+    import random
+
+    import numpy as np
+
+    from fraudmart.operators.profile import exact_quartiles
+
+    rng = random.Random(8)
+    # Odd columns on purpose: heavy ties, nulls, a single value and a NaN.
+    rows = [
+        (rng.random() * 100, rng.choice([0, 0, 0, 1]), None if i % 9 == 0 else rng.randint(1, 5), 7.0,
+         float("nan") if i == 3 else float(i))
+        for i in range(30001)
+    ]
+    df = spark.createDataFrame(rows, "a double, b int, c int, d double, e double")
+    got = {r["column_name"]: r for r in exact_quartiles(df, ["a", "b", "c", "d", "e"]).collect()}
+    for i, name in enumerate("abcde"):
+        col = np.array([r[i] for r in rows if r[i] is not None and not (isinstance(r[i], float) and np.isnan(r[i]))], dtype=float)
+        want = np.percentile(col, [25, 50, 75], method="linear")
+        assert np.allclose([got[name]["q25"], got[name]["median"], got[name]["q75"]], want, rtol=0, atol=1e-9)
