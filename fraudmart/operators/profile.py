@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudmart.operators.keys import with_dense_key, with_dense_key_within
+from fraudmart.sources.storage import work_root
 
 _NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType, T.DecimalType)
 _QUARTILES = (("q25", 0.25), ("median", 0.5), ("q75", 0.75))
@@ -44,6 +45,9 @@ def value_counts(df: DataFrame) -> DataFrame:
 
 
 _SKETCH_ACCURACY = 10_000
+# Up to this many values in total, ranking them all costs fewer jobs than the
+# banded method; beyond it, only the values near the quartiles are sorted.
+SORT_ALL_BELOW = 5_000_000
 
 
 def _sorted_quartiles(values: DataFrame) -> DataFrame:
@@ -89,7 +93,8 @@ def exact_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
     (``percentile_approx``, rank error at most n / accuracy) gives two values
     that enclose every target position; rows below, equal to either bound and
     strictly between are counted, and only the rows strictly between are
-    sorted. If a bound ever fails to enclose its target, all values are ranked.
+    sorted. If a bound ever fails to enclose its target, or the values are few
+    (``SORT_ALL_BELOW``), all values are ranked.
     """
     spark = df.sparkSession
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])
@@ -109,6 +114,8 @@ def exact_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
                             math.floor(h) + 1, math.ceil(h) + 1))
     if not targets:
         return spark.createDataFrame([], "column_name string, q25 double, median double, q75 double")
+    if sum(row["n"] for row in sketch) <= SORT_ALL_BELOW:
+        return _sorted_quartiles(values).groupBy("column_name").pivot("q", [q for q, _ in _QUARTILES]).agg(F.first("value"))
     bands = spark.createDataFrame(
         targets, "column_name string, q string, lo double, hi double, h double, r1 bigint, r2 bigint"
     )
@@ -124,8 +131,13 @@ def exact_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
     checked = plan.collect()
     if not all(r["below"] < r["r1"] and r["r2"] <= r["below"] + r["at_lo"] + r["between"] + r["at_hi"] for r in checked):
         return _sorted_quartiles(values).groupBy("column_name").pivot("q", [q for q, _ in _QUARTILES]).agg(F.first("value"))
-    middle = tagged.filter((F.col("v") > F.col("lo")) & (F.col("v") < F.col("hi"))).select(
-        F.concat_ws("|", "column_name", "q").alias("_band"), "v"
+    # The rows strictly inside the bands are few (about 6 n / accuracy per
+    # quartile); they are materialized once so ranking them does not rescan.
+    work_root(spark)
+    middle = (
+        tagged.filter((F.col("v") > F.col("lo")) & (F.col("v") < F.col("hi")))
+        .select(F.concat_ws("|", "column_name", "q").alias("_band"), "v")
+        .checkpoint()
     )
     ranked = with_dense_key_within(middle, "_band", [F.col("v")], "_r")
     picks = []

@@ -74,11 +74,12 @@ def test_clean_number(spark):
     assert got == [1000000, 12345, None, 8196213]
 
 
-def test_exact_quartiles_match_numpy(spark):
+def test_exact_quartiles_match_numpy(spark, monkeypatch):
     import random
 
     import numpy as np
 
+    from fraudmart.operators import profile
     from fraudmart.operators.profile import exact_quartiles
 
     rng = random.Random(8)
@@ -89,8 +90,10 @@ def test_exact_quartiles_match_numpy(spark):
         for i in range(30001)
     ]
     df = spark.createDataFrame(rows, "a double, b int, c int, d double, e double")
-    got = {r["column_name"]: r for r in exact_quartiles(df, ["a", "b", "c", "d", "e"]).collect()}
-    for i, name in enumerate("abcde"):
-        col = np.array([r[i] for r in rows if r[i] is not None and not (isinstance(r[i], float) and np.isnan(r[i]))], dtype=float)
-        want = np.percentile(col, [25, 50, 75], method="linear")
-        assert np.allclose([got[name]["q25"], got[name]["median"], got[name]["q75"]], want, rtol=0, atol=1e-9)
+    for threshold in (0, 10**9):
+        monkeypatch.setattr(profile, "SORT_ALL_BELOW", threshold)
+        got = {r["column_name"]: r for r in exact_quartiles(df, ["a", "b", "c", "d", "e"]).collect()}
+        for i, name in enumerate("abcde"):
+            col = np.array([r[i] for r in rows if r[i] is not None and not (isinstance(r[i], float) and np.isnan(r[i]))], dtype=float)
+            want = np.percentile(col, [25, 50, 75], method="linear")
+            assert np.allclose([got[name]["q25"], got[name]["median"], got[name]["q75"]], want, rtol=0, atol=1e-9)
