@@ -9,6 +9,8 @@ rows and reconciled with what was loaded.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -247,15 +249,28 @@ def _store_folder(spark: SparkSession, data_dir: str) -> str:
     return storage.job_folder(spark, "relational_store", storage.input_fingerprint(spark, inputs, "store-v1"))
 
 
+# Load order: each level only refers to tables of earlier levels.
+LOAD_LEVELS = (
+    ("state", "user", "device", "authentication", "merchant", "rejects"),
+    ("location", "card"),
+    ("transaction",),
+)
+
+
 def load_store(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Build the store, write parents before children and then the rejects,
-    and return the tables read back. Committed tables are reused."""
+    """Build the store and write it level by level, parents before children
+    (the tables of one level concurrently), and return the tables read back.
+    Committed tables are reused."""
     folder = _store_folder(spark, data_dir)
     built = build_store(stored_validated(spark, data_dir), read_table(spark, data_dir, "city_pages"))
     stored: dict[str, DataFrame] = {}
-    for name in (*STORE_TABLES, "rejects"):
-        stored[name] = storage.ensure_published(spark, f"{folder}/{name}", lambda n=name: built[n])
-    return stored
+    for level in LOAD_LEVELS:
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            written = pool.map(
+                lambda name: (name, storage.ensure_published(spark, f"{folder}/{name}", lambda: built[name])), level
+            )
+            stored.update(dict(written))
+    return {name: stored[name] for name in (*STORE_TABLES, "rejects")}
 
 
 def relational_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
