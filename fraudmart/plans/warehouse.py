@@ -504,16 +504,19 @@ def expected_star_counts(spark: SparkSession, data_dir: str) -> dict[str, int]:
     )
     flags = txn.select(*_FLAG_KEY).unionByName(valid.select(*_FLAG_KEY))
     ids = txn.select(F.col("id").alias("transaction_id")).unionByName(valid.select("transaction_id"))
-    # Distinct counts treat null as a value, as the dimensions do.
-    return {
-        "dim_card": cards.distinct().count(),
-        "dim_location": cities.distinct().count(),
-        "dim_authentication": methods.distinct().count(),
-        "dim_merchant": categories.distinct().count(),
-        "dim_time": hours.distinct().count(),
-        "dim_risk_flags": flags.distinct().count(),
-        "fact_transaction": ids.distinct().count(),
+    keys = {
+        "dim_card": cards,
+        "dim_location": cities,
+        "dim_authentication": methods,
+        "dim_merchant": categories,
+        "dim_time": hours,
+        "dim_risk_flags": flags,
+        "fact_transaction": ids,
     }
+    # Distinct counts treat null as a value, as the dimensions do; the seven
+    # counts are independent jobs and run concurrently.
+    with ThreadPoolExecutor(max_workers=len(keys)) as pool:
+        return dict(pool.map(lambda item: (item[0], item[1].distinct().count()), keys.items()))
 
 
 def star_row_count_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
