@@ -31,6 +31,15 @@ SCHEMA = (
 )
 
 
+class _Words(dict):
+    """Ids of known words; others are looked up among those of the latest texts."""
+
+    others: dict[str, tuple[int, ...]]
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        return self.others[word]
+
+
 class WordTokenizer:
     """Token ids of whole texts for a tokenizer that drops white space.
 
@@ -44,21 +53,36 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, tuple[int, ...]] = {}
-
-    def _ask(self, texts: list[str]) -> list[tuple[int, ...]]:
-        return [tuple(e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # A special token between words keeps them apart, so that one call can take many.
+        self._between, token = next(iter(self._tokenizer.get_added_tokens_decoder().items()))
+        self._separator = token.content
+        self._known = _Words()
+
+    def _ask(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+        plain = [w for w in words if self._separator not in w]
+        runs = [plain[i : i + 1000] for i in range(0, len(plain), 1000)] + [[w] for w in words if self._separator in w]
+        texts = [self._separator.join(run) for run in runs]
+        found: dict[str, tuple[int, ...]] = {}
+        for run, encoded in zip(runs, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = tuple(encoded.ids)
+            if len(run) == 1:
+                found[run[0]] = ids
+                continue
+            ends = [*np.flatnonzero(np.array(ids) == self._between).tolist(), len(ids)]
+            start = 0
+            for word, end in zip(run, ends, strict=True):
+                found[word] = ids[start:end]
+                start = end + 1
+        return found
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         split = [[t] if _SEPARATORS.search(t) else t.split() for t in texts]
         missing = list(set(chain.from_iterable(split)).difference(self._known))
-        new = dict(zip(missing, self._ask(missing), strict=True))
+        new = self._ask(missing)
         if len(self._known) + len(new) <= _CACHED_WORDS:
             self._known.update(new)
-            find = self._known.__getitem__
-        else:
-            known = self._known
-            find = lambda word: known.get(word) or new.get(word, ())
+        self._known.others = new
+        find = self._known.__getitem__
         return [np.fromiter(chain.from_iterable(map(find, words)), dtype="<u4") for words in split]
 
 
