@@ -93,7 +93,8 @@ def mix(
     Null and empty texts have size 0 and take part with no words. A null source is
     a source of its own. Repeated rows are documents of their own. An empty table gives no row.
     """
-    weight = F.coalesce(F.greatest(F.col(quality).cast("double"), F.lit(1e-6)), F.lit(1.0)) if quality else F.lit(1.0)
+    weight = F.coalesce(F.col(quality).cast("double"), F.lit(1.0)) if quality else F.lit(1.0)
+    weight = F.greatest(weight, F.lit(1e-6))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     sized = stored(
         documents.select(
