@@ -29,7 +29,7 @@ def stored(df: DataFrame) -> DataFrame:
     so that the planner knows the size of what it joins next.
     """
     path = f"{work_root(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

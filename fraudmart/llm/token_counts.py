@@ -24,9 +24,9 @@ from fraudmart.llm.shared import stored
 
 # The split pattern of the byte-level tokenizer.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-COMMON = 1 << 16
+COMMON = 1 << 18
 # Documents that choose the common pre-tokens. The choice doesn't change any count.
-SAMPLE_DOCUMENTS = 4000
+SAMPLE_DOCUMENTS = 10_000
 _TEXTS = 500  # texts held as Python objects at once
 
 

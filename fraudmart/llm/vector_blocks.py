@@ -47,6 +47,9 @@ def _packed(rows: DataFrame, count: int, size: int, name: str) -> DataFrame:
         # A shorter vector counts as one with zeros at its end.
         matrix = np.zeros((len(ids), int(lengths.max())))
         matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+        if (ids[order][1:] == ids[order][:-1]).any():
+            seen = {(ids[i], matrix[i].tobytes()): i for i in order[::-1]}
+            order = np.array(sorted(seen.values(), key=lambda i: (ids[i], i)))
         yield pa.RecordBatch.from_arrays(
             [pa.array([ids[order].tobytes()], pa.binary()), pa.array([matrix[order].tobytes()], pa.binary())],
             names=[f"{name}_ids", f"{name}_vectors"],
