@@ -82,18 +82,23 @@ def flatten_star(star: dict[str, DataFrame]) -> DataFrame:
     return rows.select(*MODEL_COLUMNS)
 
 
-def model_dataset(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The flattened star, stored once per star and read back."""
+def model_dataset(
+    spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF, *, export: bool = False
+) -> DataFrame:
+    """The flattened star, stored once per version of the star and read back.
+
+    ``export`` flattens it anew and also writes it as CSV with a header.
+    """
     star = load_star(spark, data_dir, as_of)
-    folder = _star_folder(spark, data_dir, as_of)
-    return storage.ensure_published(spark, f"{folder}/model_dataset", lambda: flatten_star(star))
+    base = f"{storage.open_version(spark, _star_folder(spark, data_dir, as_of))}/model_dataset"
+    folder = storage.open_version(spark, base, reload=export)
+    dataset = storage.ensure_published(spark, f"{folder}/rows", lambda: flatten_star(star))
+    if export and storage.committed_attempt(spark, f"{folder}/csv") is None:
+        storage.publish(dataset, f"{folder}/csv", "csv", header=True)
+    storage.complete_version(spark, folder)
+    return dataset
 
 
 def model_dataset_export(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
     """Write the model dataset as CSV with a header; return the dataset."""
-    dataset = model_dataset(spark, data_dir, as_of)
-    folder = _star_folder(spark, data_dir, as_of)
-    csv_dir = f"{folder}/model_dataset_csv"
-    if storage.committed_attempt(spark, csv_dir) is None:
-        storage.publish(dataset, csv_dir, "csv", header=True)
-    return dataset
+    return model_dataset(spark, data_dir, as_of, export=True)

@@ -257,11 +257,11 @@ LOAD_LEVELS = (
 )
 
 
-def load_store(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def load_store(spark: SparkSession, data_dir: str, *, reload: bool = False) -> dict[str, DataFrame]:
     """Build the store and write it level by level, parents before children
     (the tables of one level concurrently), and return the tables read back.
-    Committed tables are reused."""
-    folder = _store_folder(spark, data_dir)
+    A loaded store is read as it is; ``reload`` builds a new one that replaces it."""
+    folder = storage.open_version(spark, _store_folder(spark, data_dir), reload=reload)
     built = build_store(stored_validated(spark, data_dir), read_table(spark, data_dir, "city_pages"))
     stored: dict[str, DataFrame] = {}
     for level in LOAD_LEVELS:
@@ -270,12 +270,13 @@ def load_store(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
                 lambda name: (name, storage.ensure_published(spark, f"{folder}/{name}", lambda: built[name])), level
             )
             stored.update(dict(written))
+    storage.complete_version(spark, folder)
     return {name: stored[name] for name in (*STORE_TABLES, "rejects")}
 
 
 def relational_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the store and report the rows stored per table."""
-    stored = load_store(spark, data_dir)
+    """Load the store anew and report the rows stored per table."""
+    stored = load_store(spark, data_dir, reload=True)
     parts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name, df in stored.items()

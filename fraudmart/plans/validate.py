@@ -117,32 +117,34 @@ def _fingerprint(spark: SparkSession, data_dir: str) -> str:
     return storage.input_fingerprint(spark, [table_path(data_dir, "txn_file")], "validate-v1")
 
 
+def _stored(spark: SparkSession, data_dir: str, reload: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The validated table and the quarantine from storage, written first if needed."""
+    base = storage.job_folder(spark, "validated", _fingerprint(spark, data_dir))
+    folder = storage.open_version(spark, base, reload=reload)
+    quarantine = storage.ensure_published(spark, f"{folder}/quarantine", lambda: quarantined_rows(spark, data_dir))
+    valid = storage.ensure_published(spark, f"{folder}/transactions", lambda: validated_transactions(spark, data_dir))
+    storage.complete_version(spark, folder)
+    return valid, quarantine
+
+
 def stored_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated table from storage, written first if this input has none.
 
     Downstream jobs read it instead of re-validating the raw file.
     """
-    folder = storage.job_folder(spark, "validated", _fingerprint(spark, data_dir))
-
-    def build() -> DataFrame:
-        storage.ensure_published(spark, f"{folder}/quarantine", lambda: quarantined_rows(spark, data_dir))
-        return validated_transactions(spark, data_dir)
-
-    return storage.ensure_published(spark, f"{folder}/transactions", build)
+    return _stored(spark, data_dir)[0]
 
 
 def transaction_file_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw transaction file, writing the validated table and the
     quarantine of invalid rows (with reasons); returns the validated table."""
-    return stored_validated(spark, data_dir)
+    return _stored(spark, data_dir, reload=True)[0]
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid raw rows per broken rule (a row breaking several rules counts
     under each), from the stored quarantine."""
-    folder = storage.job_folder(spark, "validated", _fingerprint(spark, data_dir))
-    stored_validated(spark, data_dir)
-    quarantine = storage.read_published(spark, f"{folder}/quarantine")
+    quarantine = _stored(spark, data_dir)[1]
     return (
         quarantine.select(F.explode(F.split("reasons", ",")).alias("reason"))
         .groupBy("reason")

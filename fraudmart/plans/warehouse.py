@@ -318,17 +318,18 @@ def load_star(
     data_dir: str,
     as_of: str | datetime = DEFAULT_AS_OF,
     *,
+    reload: bool = False,
     stop_after: int | None = None,
 ) -> dict[str, DataFrame]:
     """Build and store the seven star tables; return them read back from storage.
 
     Dimensions are written first and the fact is built from the stored
-    dimensions, so stored and referenced keys always agree. Tables already
-    committed for the same inputs and ``as_of`` are reused, which makes the load
-    resumable after a stop and a no-op after success. ``stop_after`` stops the
-    load after that many tables were written in this run.
+    dimensions, so stored and referenced keys always agree. A star that is already
+    loaded is read as it is; with ``reload``, all tables are built anew and replace
+    it once they are complete. A load that was stopped is continued.
+    ``stop_after`` stops the load after that many dimensions.
     """
-    folder = _star_folder(spark, data_dir, as_of)
+    folder = storage.open_version(spark, _star_folder(spark, data_dir, as_of), reload=reload)
     db = read_database(spark, data_dir)
     valid = stored_validated(spark, data_dir)
     builders = {
@@ -343,28 +344,19 @@ def load_star(
         ),
     }
     star: dict[str, DataFrame] = {}
-    if stop_after is None:
-        # The dimensions do not depend on each other: build them concurrently,
-        # so small dimension jobs share the cluster instead of queueing.
-        with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-            built = pool.map(
-                lambda name: (name, storage.ensure_published(spark, f"{folder}/{name}", builders[name])), DIMENSIONS
-            )
-            star.update(dict(built))
-        star["fact_transaction"] = storage.ensure_published(spark, f"{folder}/fact_transaction", builders["fact_transaction"])
-        return {name: star[name] for name in STAR_TABLES}
-    written = 0
-    for name in STAR_TABLES:
-        table_dir = f"{folder}/{name}"
-        stored = storage.read_published(spark, table_dir)
-        if stored is None:
-            if written >= stop_after:
-                raise LoadInterrupted(f"load stopped before {name}")
-            storage.publish_parquet(builders[name](), table_dir)
-            written += 1
-            stored = storage.read_published(spark, table_dir)
-        star[name] = stored
-    return star
+    # The dimensions do not depend on each other: build them concurrently,
+    # so small dimension jobs share the cluster instead of queueing.
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        built = pool.map(
+            lambda name: (name, storage.ensure_published(spark, f"{folder}/{name}", builders[name])),
+            DIMENSIONS[:stop_after],
+        )
+        star.update(dict(built))
+    if stop_after is not None:
+        raise LoadInterrupted(f"load stopped after {stop_after} dimensions")
+    star["fact_transaction"] = storage.ensure_published(spark, f"{folder}/fact_transaction", builders["fact_transaction"])
+    storage.complete_version(spark, folder)
+    return {name: star[name] for name in STAR_TABLES}
 
 
 def star_row_counts(star: dict[str, DataFrame]) -> DataFrame:
@@ -394,10 +386,9 @@ def check_fact_grain(spark: SparkSession, data_dir: str, star: dict[str, DataFra
         raise AssertionError(f"fact_transaction grain check failed: {row.asDict()}")
 
 
-def warehouse_etl(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Build and load the star, check the fact grain and every table's stored
-    row count against its sources, and report the stored row counts."""
-    star = load_star(spark, data_dir, as_of)
+def _checked_counts(spark: SparkSession, data_dir: str, star: dict[str, DataFrame]) -> DataFrame:
+    """Check the fact grain and every table's stored row count against its
+    sources, and report the stored row counts."""
     check_fact_grain(spark, data_dir, star)
     failed = star_row_count_check(star, expected_star_counts(spark, data_dir)).filter(~F.col("ok")).collect()
     if failed:
@@ -405,10 +396,20 @@ def warehouse_etl(spark: SparkSession, data_dir: str, as_of: str | datetime = DE
     return star_row_counts(star)
 
 
+def warehouse_etl(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Build the star anew, replace the stored one and check it."""
+    return _checked_counts(spark, data_dir, load_star(spark, data_dir, as_of, reload=True))
+
+
 def warehouse_etl_restart(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Resume a star load: committed tables are kept, missing or half-written
-    ones are built again, and the result equals a clean run."""
-    return warehouse_etl(spark, data_dir, as_of)
+    """Finish a star load that stopped partway, keeping its committed tables, and
+    check it. A load is stopped after its first dimensions here, so that there is
+    always one to finish."""
+    try:
+        load_star(spark, data_dir, as_of, reload=True, stop_after=3)
+    except LoadInterrupted:
+        pass
+    return _checked_counts(spark, data_dir, load_star(spark, data_dir, as_of, reload=True))
 
 
 def star_row_count_check(star: dict[str, DataFrame], expected: dict[str, int]) -> DataFrame:
@@ -519,10 +520,13 @@ def expected_star_counts(spark: SparkSession, data_dir: str) -> dict[str, int]:
         return dict(pool.map(lambda item: (item[0], item[1].distinct().count()), keys.items()))
 
 
-def star_row_count_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every stored star table against the row count its sources imply."""
+def star_row_count_check_job(
+    spark: SparkSession, data_dir: str, expected: dict[str, int] | None = None
+) -> DataFrame:
+    """Check stored star tables against ``expected`` (table name to row count), by
+    default the row counts that their sources imply."""
     star = load_star(spark, data_dir)
-    return star_row_count_check(star, expected_star_counts(spark, data_dir))
+    return star_row_count_check(star, expected_star_counts(spark, data_dir) if expected is None else expected)
 
 
 def export_star_jdbc(star: dict[str, DataFrame], url: str, properties: dict[str, str] | None = None) -> None:

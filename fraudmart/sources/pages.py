@@ -8,35 +8,44 @@ cell). Flat, well-formed tables are supported; nested tables are not.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.text import strip_space
 from fraudmart.sources.tables import read_table
 
-_FIRST_WIKITABLE = r"""(?is)<table\b[^>]*\bclass\s*=\s*["'][^"']*\bwikitable\b[^"']*["'][^>]*>(.*?)</table>"""
+_CLASS = r"""(?:"[^"]*\bwikitable\b[^"]*"|'[^']*\bwikitable\b[^']*'|[^\s"'>]*\bwikitable\b[^\s"'>]*)"""
+_FIRST_WIKITABLE = rf"(?is)<table\b[^>]*\bclass\s*=\s*{_CLASS}[^>]*>(.*?)</table>"
 _ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
 _CELL = r"(?is)<td\b[^>]*>(.*?)</td>"
 
-# HTML entities decoded in cell text, with their characters; &amp; is decoded last.
-_ENTITIES = (
-    ("&#160;", "\u00a0"),
-    ("&nbsp;", "\u00a0"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&amp;", "&"),
-)
+_ENTITY = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z0-9]+);"
+_LAST_CODE_POINT = 0x10FFFF
+
+
+def _decoded(part: Column) -> Column:
+    """Text that followed an ampersand, with the entity at its start decoded if it is one."""
+    name = F.regexp_extract(part, _ENTITY, 1)
+    code = F.when(name.rlike("^#[xX]"), F.conv(F.substr(name, F.lit(3)), 16, 10)).when(
+        name.startswith("#"), F.substr(name, F.lit(2))
+    )
+    code = code.try_cast("long")
+    number = F.when(
+        code.between(1, _LAST_CODE_POINT) & ~code.between(0xD800, 0xDFFF),
+        F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"),
+    )
+    named = F.create_map(*[F.lit(x) for k, v in html5.items() if k.endswith(";") for x in (k[:-1], v)])
+    char = F.when(name.startswith("#"), number).when(name != "", F.try_element_at(named, name))
+    return F.coalesce(F.concat(char, F.substr(part, F.length(name) + 2)), F.concat(F.lit("&"), part))
 
 
 def cell_text(html: Column) -> Column:
-    """Text of an HTML fragment: tags removed and common entities decoded."""
-    text = F.regexp_replace(html, r"<[^>]*>", "")
-    for entity, char in _ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return text
+    """Text of an HTML fragment: tags removed, numeric and named entities decoded once."""
+    parts = F.split(F.regexp_replace(html, r"<[^>]*>", ""), "&")
+    later = F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), _decoded)
+    return F.concat(parts[0], F.array_join(later, ""))
 
 
 def clean_number(text: Column) -> Column:

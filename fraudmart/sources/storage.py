@@ -1,11 +1,13 @@
 """Where jobs keep what they write, and how a table becomes visible.
 
-Jobs write under the cluster's shared checkpoint folder (``spark.checkpoint.dir``),
-falling back to the SQL warehouse folder when the session names none. A stored
+Jobs write under the cluster's checkpoint folder (``spark.checkpoint.dir``),
+a folder that all of its machines share. A stored
 table is published by Spark's commit protocol: each write goes to a fresh
 attempt folder, and only attempts that committed (carry ``_SUCCESS``) are read.
-A stopped job therefore never exposes half a table, a rerun writes a new attempt
-instead of deleting anything, and a job that already finished is not redone.
+A stopped job therefore never exposes half a table.
+
+A load of several tables is a version. Readers see the newest complete version;
+a reload builds a new one beside it, and only a stopped load is continued.
 """
 
 from __future__ import annotations
@@ -27,12 +29,15 @@ def _hadoop_fs(spark: SparkSession, path: str):
 def work_root(spark: SparkSession) -> str:
     """Shared folder for the library's stored tables and checkpoints.
 
-    Uses ``spark.checkpoint.dir`` when the cluster sets it; otherwise a folder
-    inside the SQL warehouse, which is also registered as the checkpoint folder.
+    Uses ``spark.checkpoint.dir``, which a cluster must set. Only a local session
+    may leave it out; it then uses a folder inside the SQL warehouse.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        # A folder on one machine's disk would lose what other machines write.
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
@@ -109,3 +114,29 @@ def ensure_published(spark: SparkSession, table_dir: str, build) -> DataFrame:
 
 def job_folder(spark: SparkSession, job: str, fingerprint: str) -> str:
     return f"{work_root(spark)}/{job}/{fingerprint}"
+
+
+def _complete(spark: SparkSession, version: str) -> bool:
+    return exists(spark, f"{version}/_COMPLETE")
+
+
+def open_version(spark: SparkSession, base: str, *, reload: bool = False) -> str:
+    """The folder of a load's version: the newest complete one for readers.
+
+    With ``reload``, or if no version is complete yet, it is the folder of the load
+    to run: one that was stopped is continued, and otherwise a new one is begun.
+    """
+    versions = [f for f in list_folders(spark, base) if f.rsplit("/", 1)[-1].startswith("version=")]
+    complete = [v for v in versions if _complete(spark, v)]
+    if complete and not reload:
+        return complete[-1]
+    if versions and versions[-1] not in complete:
+        return versions[-1]
+    return f"{base}/version={len(versions):08d}"
+
+
+def complete_version(spark: SparkSession, version: str) -> None:
+    """Let readers see a version whose tables are all stored."""
+    if not _complete(spark, version):
+        fs, path = _hadoop_fs(spark, f"{version}/_COMPLETE")
+        fs.create(path).close()

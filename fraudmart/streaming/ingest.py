@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart.plans.validate import canonicalize, latest_per_transaction, split_valid
 from fraudmart.sources import storage
-from fraudmart.sources.tables import TXN_FILE
+from fraudmart.sources.tables import TXN_FILE, table_path
 
 AMOUNT = "decimal(30,2)"
 
@@ -86,7 +86,9 @@ def daily_totals(transactions: DataFrame) -> DataFrame:
 
 
 def _output_dir(spark: SparkSession, data_dir: str) -> str:
-    return storage.job_folder(spark, "stream_ingest", storage.input_fingerprint(spark, [], data_dir, "stream-v1"))
+    """State of the stream for the delivered file: a file that was replaced is read anew."""
+    fingerprint = storage.input_fingerprint(spark, [table_path(data_dir, "txn_file")], "stream-v2")
+    return storage.job_folder(spark, "stream_ingest", fingerprint)
 
 
 def stream_transaction_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

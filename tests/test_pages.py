@@ -1,5 +1,7 @@
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from fraudmart.sources.pages import extract_city_populations
 from fraudmart.sources.tables import CITY_PAGES
 
@@ -27,3 +29,13 @@ def test_first_wikitable_rows(spark):
     )
     got = {(r["page_id"], r["city"]): r["population"] for r in extract_city_populations(pages).collect()}
     assert got == {(1, "Oslo"): 1_100_000, (1, "Brightwater & Hale"): 12_345}
+
+
+def test_entities_and_unquoted_class(spark):
+    html = (
+        "<table class=wikitable><tr><th>#</th></tr>"
+        "<tr><td>1</td><td>M&uuml;nchen &amp;lt; &#x41;&#66; & Co &nope;</td><td>1&#160;500&#91;3&#93;</td></tr></table>"
+    )
+    page = spark.createDataFrame([(1, html)], "page_id long, html string").withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
+    row = extract_city_populations(page).first()
+    assert (row["city"], row["population"]) == ("München &lt; AB & Co &nope;", 1500)

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from fraudmart.functions.text import title_case
@@ -105,10 +106,8 @@ def test_fact_keys_are_dense_and_in_id_text_order(spark, small_dir):
 def test_interrupted_load_resumes_to_clean_result(spark, small_dir):
     clean = {n: sorted(map(tuple, df.collect())) for n, df in warehouse.load_star(spark, small_dir, AS_OF).items()}
     other = "2026-06-01 00:00:00"
-    try:
+    with pytest.raises(warehouse.LoadInterrupted):
         warehouse.load_star(spark, small_dir, other, stop_after=3)
-    except warehouse.LoadInterrupted:
-        pass
     resumed = warehouse.load_star(spark, small_dir, other)
     rerun = warehouse.load_star(spark, small_dir, other)
     for name in warehouse.STAR_TABLES:
@@ -127,3 +126,17 @@ def test_row_count_check_flags_planted_faults(spark, small_dir):
     assert not rows["dim_merchant"]["ok"]
     assert rows["dim_missing"]["actual"] is None and not rows["dim_missing"]["ok"]
     assert all(rows[name]["ok"] for name in warehouse.STAR_TABLES if name != "dim_merchant")
+
+
+def test_reload_replaces_the_star_only_when_complete(spark, small_dir):
+    other = "2026-07-01 00:00:00"
+    before = warehouse.load_star(spark, small_dir, other)
+    assert warehouse.load_star(spark, small_dir, other)["dim_card"].inputFiles() == before["dim_card"].inputFiles()
+    with pytest.raises(warehouse.LoadInterrupted):
+        warehouse.load_star(spark, small_dir, other, reload=True, stop_after=2)
+    assert warehouse.load_star(spark, small_dir, other)["dim_card"].inputFiles() == before["dim_card"].inputFiles()
+    after = warehouse.load_star(spark, small_dir, other, reload=True)
+    for name in warehouse.STAR_TABLES:
+        assert not set(after[name].inputFiles()) & set(before[name].inputFiles())
+        assert after[name].exceptAll(before[name]).isEmpty() and before[name].exceptAll(after[name]).isEmpty()
+    assert warehouse.load_star(spark, small_dir, other)["dim_card"].inputFiles() == after["dim_card"].inputFiles()
