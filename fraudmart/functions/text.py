@@ -28,11 +28,6 @@ def title_case(col: Column | str) -> Column:
     return F.initcap(strip_space(col))
 
 
-def match_key(col: Column | str) -> Column:
-    """Comparison form of a label: trimmed and lower-cased."""
-    return F.lower(strip_space(col))
-
-
 def canonical_value(
     col: Column | str,
     known: Iterable[str],

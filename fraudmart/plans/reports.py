@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fraudmart.operators.cumulative import running_totals
 from fraudmart.plans.export import model_dataset
-from fraudmart.plans.relational import relational_flatten_job
+from fraudmart.sources.tables import read_table
 
 AMOUNT = "decimal(30,2)"
 
@@ -79,8 +80,9 @@ def top_fraud_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per device type from the relational store; the star does not carry devices."""
-    return fraud_summary(relational_flatten_job(spark, data_dir), ["device_type"])
+    """Fraud figures per device type, which the star does not carry."""
+    devices = read_table(spark, data_dir, "db_device").withColumnRenamed("id", "device_fk")
+    return fraud_summary(read_table(spark, data_dir, "db_transaction").join(devices, "device_fk", "left"), ["device_type"])
 
 
 # Reference SQL (DuckDB dialect): fraud totals per device over the flattened export.
@@ -92,3 +94,51 @@ SELECT d.device_type, count(*)::BIGINT AS transactions,
 FROM db_transaction t LEFT JOIN db_device d ON t.device_fk = d.id
 GROUP BY d.device_type
 """
+
+
+def risk_cutoffs(transactions: DataFrame) -> DataFrame:
+    """What each distinct ``risk_score`` would catch as the lowest score that raises
+    an alert: alerts, fraud rows and their amount, precision, recall and false-alarm rate."""
+    fraud = F.col("fraud_label")
+    scores = transactions.groupBy("risk_score").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.count_if(fraud).alias("fraud"),
+        F.sum(F.when(fraud, F.col("transaction_amount")).otherwise(0)).cast("decimal(30,2)").alias("amount"),
+    )
+    curve = running_totals(scores, "risk_score", ["alerts", "fraud", "amount"], descending=True)
+    totals = transactions.agg(F.count(F.lit(1)).alias("_rows"), F.count_if(fraud).alias("_fraud"))
+    alerts, caught = F.col("cum_alerts"), F.col("cum_fraud")
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
+
+    return curve.crossJoin(totals).select(  # one row of totals
+        F.col("risk_score").alias("cutoff"),
+        alerts.alias("alerts"),
+        caught.alias("fraud_caught"),
+        F.col("cum_amount").cast("decimal(30,2)").alias("amount_caught"),
+        share(caught, alerts).alias("precision"),
+        share(caught, F.col("_fraud")).alias("recall"),
+        share(alerts - caught, F.col("_rows") - F.col("_fraud")).alias("false_alarm_rate"),
+    )
+
+
+def risk_cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every possible alert threshold on the stored risk score, over all database transactions."""
+    return risk_cutoffs(read_table(spark, data_dir, "db_transaction"))
+
+
+# Reference SQL (DuckDB dialect) of the cutoff table.
+RISK_CUTOFF_TABLE_SQL = """
+SELECT risk_score AS cutoff, alerts::BIGINT AS alerts, fraud::BIGINT AS fraud_caught,
+       amount::DECIMAL(30,2) AS amount_caught, fraud / alerts AS precision,
+       CASE WHEN all_fraud > 0 THEN fraud / all_fraud ELSE 0 END AS recall,
+       CASE WHEN n > all_fraud THEN (alerts - fraud) / (n - all_fraud) ELSE 0 END AS false_alarm_rate
+FROM (
+  SELECT risk_score, sum(a) OVER w AS alerts, sum(f) OVER w AS fraud, sum(m) OVER w AS amount,
+         sum(a) OVER () AS n, sum(f) OVER () AS all_fraud
+  FROM (SELECT risk_score, count(*) AS a, count(*) FILTER (fraud_label) AS f,
+               coalesce(sum(transaction_amount) FILTER (fraud_label), 0) AS m
+        FROM db_transaction GROUP BY risk_score)
+  WINDOW w AS (ORDER BY risk_score DESC))
+"""

@@ -32,13 +32,3 @@ def create_table_ddl(name: str, schema: T.StructType, location: str | None = Non
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     where = f" LOCATION '{location}'" if location else ""
     return f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{where}"
-
-
-def schema_listing(spark: SparkSession, tables: dict[str, T.StructType]) -> DataFrame:
-    """(table_name, position, column_name, data_type) for declared layouts."""
-    rows = [
-        (table, i + 1, f.name, f.dataType.simpleString())
-        for table, schema in tables.items()
-        for i, f in enumerate(schema.fields)
-    ]
-    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")

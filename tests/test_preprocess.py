@@ -1,21 +1,21 @@
 from pyspark.sql import functions as F
 
-from fraudmart.plans.preprocess import spread_city
+from fraudmart.plans.preprocess import spread_cities
 from fraudmart.plans.relational import normalize_users
 
 INDIA = ["Mumbai", "Delhi", "Bangalore", "Hyderabad", "Pune"]
 
 
 def test_spread_moves_sixty_percent_uniformly(spark):
-    n = 400_000
+    n = 2_000
     rows = spark.range(n).select(
         F.col("id").cast("string").alias("key"),
         F.element_at(F.array(*[F.lit(c) for c in INDIA]), (F.col("id") % 5 + 1).cast("int")).alias("city"),
     )
-    cities = F.array(*[F.lit(c) for c in INDIA])
-    moved = rows.select("city", spread_city(F.col("city"), cities, 42, F.col("key")).alias("new"))
+    rows = rows.withColumn("cities", F.array(*[F.lit(c) for c in INDIA]))
+    moved = spread_cities(rows, "city", "cities", 42, ["key"], "new").cache()
     share = moved.filter(F.col("city") != F.col("new")).count() / n
-    assert abs(share - 0.6) <= 0.01
+    assert abs(share - 0.6) <= 0.001
     pairs = moved.filter(F.col("city") != F.col("new")).groupBy("city", "new").count().collect()
     by_source: dict = {}
     for r in pairs:
@@ -24,13 +24,13 @@ def test_spread_moves_sixty_percent_uniformly(spark):
     for counts in by_source.values():
         assert len(counts) == 4
         mean = sum(counts) / 4
-        assert all(abs(c / mean - 1) <= 0.05 for c in counts)
+        assert all(abs(c - mean) <= 1 for c in counts)
 
 
 def test_spread_leaves_single_city_countries_and_unknown_cities(spark):
     rows = spark.createDataFrame([("1", "Atlantis"), ("2", "Solo"), ("3", None)], "key string, city string")
-    cities = F.when(F.col("city") == "Solo", F.array(F.lit("Solo")))
-    got = rows.select(spread_city(F.col("city"), cities, 42, F.col("key")).alias("new")).collect()
+    rows = rows.withColumn("cities", F.when(F.col("city") == "Solo", F.array(F.lit("Solo"))))
+    got = spread_cities(rows, "city", "cities", 42, ["key"], "new").orderBy("key").collect()
     assert [r["new"] for r in got] == ["Atlantis", "Solo", None]
 
 
