@@ -89,8 +89,10 @@ def count_tokens(documents: DataFrame, tokenizer_json: str, *, limit: int = 1024
                 counts = pa.array(pieces(tokens.to_pylist()), pa.int32())
                 yield pa.RecordBatch.from_arrays([tokens.cast(pa.string()), counts], names=["token", "pieces"])
 
+    # A hash picks about SAMPLE_DOCUMENTS rows where they are read; limit() would move all texts.
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
     frequent = (
-        texts.limit(SAMPLE_DOCUMENTS)
+        texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
         .mapInArrow(tokens_of, "token string, n long")
         .groupBy("token")
         .agg(F.sum("n").alias("n"))
