@@ -1,45 +1,48 @@
 """Delete passages that a later document shares with an earlier one.
 
-Documents meet through shared lines: each line that several documents have leads
-from every later one to the first that has it, so a line shared by n documents
-gives n - 1 pairs. A pair's shared lines are aligned with patience diff, and
-aligned blocks that are long enough are deleted from the later document. The
-first document that has a line always keeps it.
+Documents meet through rare hashes: each line is hashed together with the lines
+after it up to the length of a passage, so that common short lines lead nowhere. A
+passage that n documents share gives n - 1 pairs, each of the first document that
+has it and a later one. A pair's lines are aligned with patience diff, and aligned
+blocks that are long enough are deleted from the later document. The first
+document that has a passage always keeps it.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.llm.shared import WORD, stored
 
 MIN_WORDS = 50
 
+Line = tuple[int, Hashable]  # position and key
 
-def aligned_blocks(
-    earlier: list[tuple[int, int]], later: list[tuple[int, int]]
-) -> list[list[tuple[int, int]]]:
-    """Blocks of lines that align, as (index in ``earlier``, index in ``later``).
 
-    Both lists hold (position, hash) in order. The k-th occurrence of a line in
-    one document can only match the k-th in the other, which makes every line
-    unique; the longest increasing run of matches is the alignment. A block is a
-    stretch of neighbouring lines in both documents.
-    """
+def unique_lines(hashes: Iterable[int]) -> list[Line]:
+    """Lines with unique keys: the k-th occurrence of a hash only equals the k-th elsewhere."""
+    seen: dict[int, int] = {}
+    lines = []
+    for at, line in enumerate(hashes):
+        seen[line] = seen.get(line, -1) + 1
+        lines.append((at, (line, seen[line])))
+    return lines
+
 
-    def keyed(lines):
-        seen: dict[int, int] = {}
-        for at, (_, line) in enumerate(lines):
-            seen[line] = seen.get(line, -1) + 1
-            yield (line, seen[line]), at
+def aligned_blocks(earlier: list[Line], later: list[Line]) -> list[list[tuple[int, int]]]:
+    """Blocks of lines that align, as (index in ``earlier``, index in ``later``).
 
-    place = dict(keyed(earlier))
-    matches = [(place[key], at) for key, at in keyed(later) if key in place]
+    Both lists are in order of position and hold every key once. The longest
+    increasing run of matches is the alignment. A block is a stretch of
+    neighbouring lines in both documents.
+    """
+    place = {key: at for at, (_, key) in enumerate(earlier)}
+    matches = [(place[key], at) for at, (_, key) in enumerate(later) if key in place]
     # Patience sorting: piles of smallest ends, with a link to the match before.
     ends: list[int] = []
     piles: list[int] = []
@@ -67,49 +70,72 @@ def aligned_blocks(
     return blocks
 
 
+def repeated_positions(earlier: Iterable[int], later: Iterable[int], words: list[int], min_words: int) -> list[int]:
+    """Positions in ``later`` of all blocks of ``min_words`` or more words that ``earlier`` has.
+
+    What an alignment leaves is aligned again, which finds passages in another order.
+    """
+    found: list[int] = []
+    first, rest = unique_lines(earlier), unique_lines(later)
+    while True:
+        blocks = [[rest[y][0] for _, y in block] for block in aligned_blocks(first, rest)]
+        new = {at for block in blocks if sum(words[at] for at in block) >= min_words for at in block}
+        if not new:
+            return found
+        found.extend(new)
+        rest = [line for line in rest if line[0] not in new]
+
+
+def _passages(lines: Column, min_words: int) -> Column:
+    """For each line, a hash of it and the lines after it up to ``min_words`` words; null if there are fewer."""
+
+    def extend(passage: Column, line: Column) -> Column:
+        longer = F.struct((passage["words"] + line["words"]).alias("words"), F.xxhash64(passage["hash"], line["hash"]).alias("hash"))
+        return F.when(passage["words"] >= min_words, passage).otherwise(longer)
+
+    empty = F.struct(F.lit(0).alias("words"), F.lit(0).cast("long").alias("hash"))
+    return F.transform(
+        lines,
+        # Each line has a word at least, so that min_words lines are enough.
+        lambda _, i: F.aggregate(
+            F.slice(lines, i + 1, F.lit(min_words)), empty, extend, lambda p: F.when(p["words"] >= min_words, p["hash"])
+        ),
+    )
+
+
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines to delete from each document: ``doc_id`` and ``lines`` (numbers from 0).
 
     Lines are compared without outer white space; blank lines are left out and
     don't break a block.
     """
-    numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("number"), F.trim(x).alias("line")))
-    lines = documents.select(
-        "doc_id", F.posexplode(F.filter(numbered, lambda x: F.length(x["line"]) > 0)).alias("at", "found")
-    ).select(
-        "doc_id",
-        "at",
-        "found.number",
-        F.xxhash64("found.line").alias("hash"),
-        F.regexp_count("found.line", F.lit(WORD)).alias("words"),
+    every = F.transform(
+        F.split("text", "\n"),
+        lambda x, i: F.struct(
+            i.alias("number"), F.xxhash64(F.trim(x)).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words")
+        ),
     )
-    first = lines.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = stored(lines.join(first.where("first < last").select("hash", "first"), "hash"))
-    # Without enough shared words in all, a document can't have a long enough block.
-    sequences = stored(
-        shared.groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("at", "hash", "words", "number"))).alias("rows"),
-            F.sum("words").alias("total"),
-        )
-        .where(F.col("total") >= min_words)
-        .select("doc_id", *[F.col(f"rows.{c}").alias(c) for c in ("at", "hash", "words", "number")])
+    lined = documents.select("doc_id", every.alias("lines")).select(
+        "doc_id", F.filter("lines", lambda x: x["words"] > 0).alias("lines")
     )
-    pairs = shared.where("first < doc_id").select("first", "doc_id").distinct()
-    both = pairs.join(sequences, "doc_id").join(
-        sequences.select(F.col("doc_id").alias("first"), F.col("at").alias("first_at"), F.col("hash").alias("first_hash")),
-        "first",
+    lined = stored(lined.select("doc_id", "lines", _passages(F.col("lines"), min_words).alias("passages")))
+
+    passages = lined.select("doc_id", F.explode("passages").alias("passage")).where("passage is not null")
+    first = passages.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    pairs = stored(
+        passages.join(first.where("first < last").drop("last"), "passage").where("first < doc_id").select("first", "doc_id").distinct()
     )
+    later = lined.select("doc_id", *[F.col(f"lines.{c}").alias(c) for c in ("number", "hash", "words")])
+    earlier = lined.select(F.col("doc_id").alias("first"), F.col("lines.hash").alias("first_hash"))
+    both = pairs.join(later, "doc_id").join(earlier, "first")
 
     def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = []
-            for row in frame.itertuples(index=False):
-                earlier = list(zip(row.first_at, row.first_hash, strict=True))
-                later = list(zip(row.at, row.hash, strict=True))
-                for block in aligned_blocks(earlier, later):
-                    if sum(row.words[y] for _, y in block) >= min_words:
-                        out.extend((row.doc_id, row.number[y]) for _, y in block)
+            out = [
+                (row.doc_id, row.number[at])
+                for row in frame.itertuples(index=False)
+                for at in repeated_positions(row.first_hash, row.hash, row.words, min_words)
+            ]
             yield pd.DataFrame(out, columns=["doc_id", "number"])
 
     return (

@@ -117,6 +117,14 @@ def test_alignment_keeps_order_and_neighbours():
     assert line_dedup.aligned_blocks(earlier, later) == [[(0, 1), (1, 2), (2, 3)], [(5, 5)]]
 
 
+def test_passages_are_found_in_any_order_and_without_a_common_first_line(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    texts = [f"{one}\nx", f"y\n{two}", f"{one}\n{two}\nz\n{PASSAGE}", f"{PASSAGE}\n{one}\n\n{two}\nown", f"{two}\n{three}", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["text"] for r in line_dedup.delete_repeated(rows).orderBy("doc_id").collect()]
+    assert found == [*texts[:3], "\nown", *texts[4:]]
+
+
 def test_mix_reaches_targets_with_whole_documents(spark):
     rows = [(i, "w " * (1 + i * 7 % 90), f"s{i % 4}" if i % 4 else None) for i in range(2000)]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
