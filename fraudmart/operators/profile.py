@@ -8,13 +8,10 @@ distributed sort of each numeric column's values, not from an in-memory buffer.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudmart.operators.keys import with_dense_key, with_dense_key_within
 from fraudmart.sources.storage import work_root
 
 _NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType, T.DecimalType)
@@ -44,125 +41,52 @@ def value_counts(df: DataFrame) -> DataFrame:
     return long_values(df).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
-_SKETCH_ACCURACY = 10_000
-# Up to this many values in total, ranking them all costs fewer jobs than the
-# banded method; beyond it, only the values near the quartiles are sorted.
-SORT_ALL_BELOW = 5_000_000
-
-
-def _sorted_quartiles(values: DataFrame) -> DataFrame:
-    """Quartiles by ranking every value (column_name, v): the fallback path."""
-    ranked = with_dense_key(values, [F.col("column_name"), F.col("v")], "_pos")
-    # One row per column: bounded by the column count.
-    bounds = ranked.groupBy("column_name").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    wanted = bounds.select(
-        "column_name",
-        "_start",
-        F.inline(
-            F.array(
-                *[F.struct(F.lit(name).alias("q"), (F.lit(p) * (F.col("_n") - 1)).alias("h")) for name, p in _QUARTILES]
-            )
-        ),
-    ).select(
-        "column_name",
-        "q",
-        "h",
-        (F.col("_start") + F.floor("h")).alias("_lo"),
-        (F.col("_start") + F.ceil("h")).alias("_hi"),
-    )
-    points = wanted.select("column_name", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos"))
-    picked = ranked.join(F.broadcast(points), ["column_name", "_pos"])
-    lo = picked.select("column_name", F.col("_pos").alias("_lo"), F.col("v").alias("v_lo"))
-    hi = picked.select("column_name", F.col("_pos").alias("_hi"), F.col("v").alias("v_hi"))
-    return (
-        wanted.join(lo, ["column_name", "_lo"])
-        .join(hi, ["column_name", "_hi"])
-        .select(
-            "column_name",
-            "q",
-            (F.col("v_lo") + (F.col("h") - F.floor("h")) * (F.col("v_hi") - F.col("v_lo"))).alias("value"),
-        )
-    )
-
-
 def exact_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
     """q25, median and q75 per numeric column by linear interpolation at
     position p * (n - 1) of the sorted non-null values.
 
-    Only values near each quartile are ranked: a Greenwald-Khanna sketch
-    (``percentile_approx``, rank error at most n / accuracy) gives two values
-    that enclose every target position; rows below, equal to either bound and
-    strictly between are counted, and only the rows strictly between are
-    sorted. If a bound ever fails to enclose its target, or the values are few
-    (``SORT_ALL_BELOW``), all values are ranked.
+    Equal values are counted first. The distinct values are sorted into ranges,
+    and running totals within a range, plus those of earlier ranges, tell which
+    positions each value holds; no column is sorted in one task.
     """
-    spark = df.sparkSession
+    work_root(df.sparkSession)
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])
     values = df.select(F.inline(cells)).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    delta = 3.0 / _SKETCH_ACCURACY
-    probs = [x for _, p in _QUARTILES for x in (max(0.0, p - delta), min(1.0, p + delta))]
-    sketch = values.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", probs, _SKETCH_ACCURACY).alias("b")
-    ).collect()
-    # Per column and quartile: the two enclosing values and the ranks needed.
-    targets = []
-    for row in sketch:
-        n = row["n"]
-        for i, (name, p) in enumerate(_QUARTILES):
-            h = p * (n - 1)
-            targets.append((row["column_name"], name, float(row["b"][2 * i]), float(row["b"][2 * i + 1]), h,
-                            math.floor(h) + 1, math.ceil(h) + 1))
-    if not targets:
-        return spark.createDataFrame([], "column_name string, q25 double, median double, q75 double")
-    if sum(row["n"] for row in sketch) <= SORT_ALL_BELOW:
-        return _sorted_quartiles(values).groupBy("column_name").pivot("q", [q for q, _ in _QUARTILES]).agg(F.first("value"))
-    bands = spark.createDataFrame(
-        targets, "column_name string, q string, lo double, hi double, h double, r1 bigint, r2 bigint"
+    # Checkpointed: the sampled range bounds must not change between uses.
+    ranged = (
+        values.groupBy("column_name", "v")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "column_name", "v")
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
     )
-    # One row per column and quartile: bounded by the column count.
-    tagged = values.join(F.broadcast(bands), "column_name")
-    counts = tagged.groupBy("column_name", "q").agg(
-        F.count_if(F.col("v") < F.col("lo")).alias("below"),
-        F.count_if(F.col("v") == F.col("lo")).alias("at_lo"),
-        F.count_if((F.col("v") > F.col("lo")) & (F.col("v") < F.col("hi"))).alias("between"),
-        F.count_if((F.col("v") == F.col("hi")) & (F.col("hi") > F.col("lo"))).alias("at_hi"),
+    within = Window.partitionBy("column_name", "_range").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("column_name").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("column_name")
+    # One row per column and range.
+    ranges = (
+        ranged.groupBy("column_name", "_range")
+        .agg(F.sum("n").alias("_size"))
+        .select(
+            "column_name",
+            "_range",
+            F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+            F.sum("_size").over(whole).alias("_total"),
+        )
     )
-    plan = bands.join(counts, ["column_name", "q"])
-    checked = plan.collect()
-    if not all(r["below"] < r["r1"] and r["r2"] <= r["below"] + r["at_lo"] + r["between"] + r["at_hi"] for r in checked):
-        return _sorted_quartiles(values).groupBy("column_name").pivot("q", [q for q, _ in _QUARTILES]).agg(F.first("value"))
-    # The rows strictly inside the bands are few (about 6 n / accuracy per
-    # quartile); they are materialized once so ranking them does not rescan.
-    work_root(spark)
-    middle = (
-        tagged.filter((F.col("v") > F.col("lo")) & (F.col("v") < F.col("hi")))
-        .select(F.concat_ws("|", "column_name", "q").alias("_band"), "v")
-        .checkpoint()
+    placed = (
+        ranged.withColumn("_sum", F.sum("n").over(within))
+        .join(F.broadcast(ranges), ["column_name", "_range"])
+        .withColumn("_end", F.col("_sum") + F.col("_offset"))
     )
-    ranked = with_dense_key_within(middle, "_band", [F.col("v")], "_r")
     picks = []
-    for r in checked:
-        for rank in {r["r1"], r["r2"]}:
-            picks.append((f"{r['column_name']}|{r['q']}", int(rank - r["below"] - r["at_lo"])))
-    wanted = spark.createDataFrame(picks, "_band string, _r bigint")
-    inner = {(row["_band"], row["_r"]): row["v"] for row in ranked.join(F.broadcast(wanted), ["_band", "_r"]).collect()}
-
-    def value_at(r, rank: int) -> float:
-        if rank <= r["below"] + r["at_lo"]:
-            return r["lo"]
-        offset = rank - r["below"] - r["at_lo"]
-        if offset <= r["between"]:
-            return inner[(f"{r['column_name']}|{r['q']}", offset)]
-        return r["hi"]
-
-    rows: dict[str, dict[str, float]] = {}
-    for r in checked:
-        v1, v2 = value_at(r, r["r1"]), value_at(r, r["r2"])
-        rows.setdefault(r["column_name"], {})[r["q"]] = v1 + (r["h"] - math.floor(r["h"])) * (v2 - v1)
-    return spark.createDataFrame(
-        [(c, q.get("q25"), q.get("median"), q.get("q75")) for c, q in rows.items()],
-        "column_name string, q25 double, median double, q75 double",
-    )
+    for name, p in _QUARTILES:
+        position = F.lit(p) * (F.col("_total") - 1)
+        low, high = F.floor(position), F.ceil(position)
+        holds = [(F.col("_end") - F.col("n") <= x) & (x < F.col("_end")) for x in (low, high)]
+        v_low, v_high = (F.max(F.when(h, F.col("v"))) for h in holds)
+        picks.append((v_low + F.max(position - low) * (v_high - v_low)).alias(name))
+    return placed.groupBy("column_name").agg(*picks)
 
 
 def profile(df: DataFrame) -> DataFrame:

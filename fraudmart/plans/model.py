@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,6 +25,7 @@ from fraudmart.operators.resample import borderline_smote, smote, svm_smote, und
 from fraudmart.operators.sampling import exact_split, quota_segments
 from fraudmart.plans.export import model_dataset
 from fraudmart.sources import storage
+from fraudmart.sources.tables import read_table
 
 SEED = 42
 
@@ -89,38 +91,17 @@ def label_codes(dataset: DataFrame, columns: Sequence[str] = TEXT_FEATURES) -> D
     return numbered.select("column_name", "value", (F.col("_code") - 1).cast("int").alias("code"))
 
 
-# Vocabularies up to this many values per column are inlined as map literals;
-# larger ones are joined instead of being sent through the driver.
-INLINE_VOCABULARY = 10_000
-
-
-def _code_maps(codes: DataFrame) -> dict[str, Column]:
-    """Map literal per column whose fitted vocabulary is small enough to inline."""
-    sizes = {r["column_name"]: r["n"] for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    small = [c for c, n in sizes.items() if n <= INLINE_VOCABULARY]
-    vocab: dict[str, list[tuple[str, int]]] = {}
-    if small:
-        for row in codes.filter(F.col("column_name").isin(small)).collect():
-            vocab.setdefault(row["column_name"], []).append((row["value"], row["code"]))
-    return {
-        column: F.create_map(*[F.lit(x) for value, code in sorted(pairs) for x in (value, code)])
-        for column, pairs in vocab.items()
-    }
-
-
 def with_codes(dataset: DataFrame, codes: DataFrame, columns: Sequence[str] = TEXT_FEATURES) -> DataFrame:
     """Add ``<column>_code`` (double, null when the value is null or unseen) for
-    each text column: a map lookup for small vocabularies, a join otherwise."""
-    maps = _code_maps(codes)
+    each text column. The vocabulary is stored first, so the planner knows its
+    size and broadcasts it only if it is small."""
+    vocabulary = storage.materialized(codes)
     out = dataset
     for column in columns:
-        if column in maps:
-            out = out.withColumn(f"{column}_code", F.try_element_at(maps[column], F.col(column)).cast("double"))
-        else:
-            column_codes = codes.filter(F.col("column_name") == column).select(
-                F.col("value").alias(f"_{column}_value"), F.col("code").cast("double").alias(f"{column}_code")
-            )
-            out = out.join(column_codes, F.col(column) == F.col(f"_{column}_value"), "left").drop(f"_{column}_value")
+        column_codes = vocabulary.filter(F.col("column_name") == column).select(
+            F.col("value").alias(f"_{column}_value"), F.col("code").cast("double").alias(f"{column}_code")
+        )
+        out = out.join(column_codes, F.col(column) == F.col(f"_{column}_value"), "left").drop(f"_{column}_value")
     return out
 
 
@@ -147,18 +128,15 @@ def one_hot_positions(dataset: DataFrame, codes: DataFrame) -> DataFrame:
     """Per transaction and text column: the indicator width and the position of
     the set indicator (null when the value is null)."""
     widths = codes.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("width"))
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in TEXT_FEATURES])
-    long = dataset.select("transaction_id", F.inline(cells))
+    coded = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_code").cast("int").alias("position")) for c in TEXT_FEATURES]
+    )
     # widths has one row per text column.
     return (
-        long.join(codes, ["column_name", "value"], "left")
+        with_codes(dataset, codes)
+        .select("transaction_id", F.inline(coded))
         .join(F.broadcast(widths), "column_name", "left")
-        .select(
-            "transaction_id",
-            "column_name",
-            F.coalesce(F.col("width"), F.lit(0)).alias("width"),
-            F.col("code").alias("position"),
-        )
+        .select("transaction_id", "column_name", F.coalesce(F.col("width"), F.lit(0)).alias("width"), "position")
     )
 
 
@@ -460,3 +438,35 @@ def fraud_model_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         metrics.average_precision(scores, "label", "probability")
     )
     return report.crossJoin(curve)
+
+
+def train_on_history(history: DataFrame, folder: str) -> None:
+    """Fit default boosted trees on labelled rows of the model dataset and store
+    the model with its text encodings in ``folder``."""
+    codes = storage.materialized(label_codes(history))
+    rows = feature_table(history, codes).select(F.col("transaction_id").alias("id"), "label", F.col("features").alias("vec"))
+    gbt(None, weighted=False).fit(_model_input(rows)).save(f"{folder}/model")
+    codes.write.parquet(f"{folder}/codes")
+
+
+def score_with_stored(incoming: DataFrame, folder: str) -> DataFrame:
+    """Fraud probability and prediction of every row, by the model stored in ``folder``.
+
+    Missing values and text that the model never saw count as missing features;
+    labels aren't read."""
+    codes = incoming.sparkSession.read.parquet(f"{folder}/codes")
+    rows = with_codes(incoming, codes).select(
+        F.col("transaction_id").alias("id"), F.lit(0).alias("label"), encoded_vector().alias("vec")
+    )
+    scores = scored(GBTClassificationModel.load(f"{folder}/model"), rows)
+    return scores.select(F.col("id").alias("transaction_id"), "probability", "prediction")
+
+
+def incoming_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the database's transactions, store the model, and score those
+    that only the transaction file delivers."""
+    dataset = storage.materialized(_dataset(spark, data_dir))
+    known = read_table(spark, data_dir, "db_transaction").select(F.col("id").alias("transaction_id"))
+    folder = f"{storage.work_root(spark)}/fraud_model/{uuid.uuid4().hex}"
+    train_on_history(dataset.join(known, "transaction_id", "left_semi"), folder)
+    return storage.materialized(score_with_stored(dataset.join(known, "transaction_id", "left_anti"), folder))

@@ -262,12 +262,20 @@ def load_store(spark: SparkSession, data_dir: str, *, reload: bool = False) -> d
     (the tables of one level concurrently), and return the tables read back.
     A loaded store is read as it is; ``reload`` builds a new one that replaces it."""
     folder = storage.open_version(spark, _store_folder(spark, data_dir), reload=reload)
-    built = build_store(stored_validated(spark, data_dir), read_table(spark, data_dir, "city_pages"))
+    valid = stored_validated(spark, data_dir)
+    built = build_store(valid, read_table(spark, data_dir, "city_pages"))
     stored: dict[str, DataFrame] = {}
+
+    def table(name: str) -> DataFrame:
+        if name != "transaction":
+            return built[name]
+        # The stored lookups, whose size the planner knows, instead of their computation.
+        return _conform(normalize_transactions(valid, stored, stored["location"]), name)
+
     for level in LOAD_LEVELS:
         with ThreadPoolExecutor(max_workers=len(level)) as pool:
             written = pool.map(
-                lambda name: (name, storage.ensure_published(spark, f"{folder}/{name}", lambda: built[name])), level
+                lambda name: (name, storage.ensure_published(spark, f"{folder}/{name}", lambda: table(name))), level
             )
             stored.update(dict(written))
     storage.complete_version(spark, folder)
@@ -350,8 +358,9 @@ def normalize_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = stored_validated(spark, data_dir)
     pages = extract_city_populations(read_table(spark, data_dir, "city_pages"))
-    locations = normalize_locations(valid, pages, normalize_states(spark))
-    return _conform(normalize_transactions(valid, normalize_lookups(valid), locations), "transaction")
+    locations = storage.materialized(normalize_locations(valid, pages, normalize_states(spark)))
+    lookups = {name: storage.materialized(df) for name, df in normalize_lookups(valid).items()}
+    return _conform(normalize_transactions(valid, lookups, locations), "transaction")
 
 
 def unmapped_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from fraudmart.functions.text import canonical_value, strip_space
 from fraudmart.functions.timestamps import parse_timestamp
 from fraudmart.operators.survivor import keep_one
 from fraudmart.sources import storage
-from fraudmart.sources.tables import read_txn_file_ordered, table_path
+from fraudmart.sources.files import read_csv
+from fraudmart.sources.tables import TXN_FILE, read_txn_file_ordered, table_path
 
 MONEY = "decimal(20,2)"
 ORDER_COLUMNS = ("_file", "_row")
@@ -60,6 +61,8 @@ def canonicalize(raw: DataFrame, *, id_trimmed: bool = False) -> DataFrame:
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
         lambda r: r.isNotNull(),
     )
+    if "_unreadable" in raw.columns:
+        reasons = F.concat(reasons, F.transform("_unreadable", lambda name: F.concat(F.lit("unreadable_"), name)))
 
     typed = {
         **{name: text[name] for name in _TEXT_COLUMNS},
@@ -141,6 +144,22 @@ def transaction_file_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, reload=True)[0]
 
 
+def validate_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Validate a CSV delivery of the transaction file by the same rules, writing the
+    validated table and the quarantine; returns the validated table.
+
+    Headers may have capitals, spaces and any order. A field that its column's type
+    can't hold makes the row invalid. A bad header fails before anything is written.
+    """
+    valid, quarantine = split_valid(canonicalize(read_csv(spark, path, TXN_FILE)))
+    base = storage.job_folder(spark, "validated_csv", storage.input_fingerprint(spark, [path], "csv"))
+    folder = storage.open_version(spark, base, reload=True)
+    storage.ensure_published(spark, f"{folder}/quarantine", lambda: quarantine)
+    out = storage.ensure_published(spark, f"{folder}/transactions", lambda: latest_per_transaction(valid))
+    storage.complete_version(spark, folder)
+    return out
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid raw rows per broken rule (a row breaking several rules counts
     under each), from the stored quarantine."""

@@ -112,6 +112,11 @@ def ensure_published(spark: SparkSession, table_dir: str, build) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that the planner knows its size."""
+    return df.sparkSession.read.parquet(publish_parquet(df, f"{work_root(df.sparkSession)}/materialized/{uuid.uuid4().hex}"))
+
+
 def job_folder(spark: SparkSession, job: str, fingerprint: str) -> str:
     return f"{work_root(spark)}/{job}/{fingerprint}"
 

@@ -11,7 +11,7 @@ def test_model_dataset_csv_round_trip(spark, small_dir):
     dataset = export.model_dataset(spark, small_dir)
     folder = tempfile.mkdtemp(prefix="csv-test-") + "/dataset"
     files.write_csv(dataset, folder)
-    back = files.read_csv(spark, folder, dataset.schema)
+    back = files.read_csv(spark, folder, dataset.schema).select(dataset.columns)
     assert back.exceptAll(dataset).count() == 0 and dataset.exceptAll(back).count() == 0
 
 
