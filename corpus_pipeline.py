@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.llm import line_dedup, mixing, packing, simhash, toxicity
-from fraudmart.llm.queries import tokenizer_file, with_quality
+from fraudmart.llm.queries import quality_weights, tokenizer_file
 from fraudmart.llm.shared import read, stored
 
 
@@ -36,8 +36,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    weighted = with_quality(docs.select("doc_id", "text", "source"), read(spark, sf_dir, "labels"))
-    copies = mixing.mix(weighted, quality="weight").where("copies > 0").select("doc_id", "copies")
+    weights = quality_weights(read(spark, sf_dir, "labels"))
+    copies = mixing.mix(docs, quality=weights).where("copies > 0").select("doc_id", "copies")
     return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 

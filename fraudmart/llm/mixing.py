@@ -79,32 +79,34 @@ def mix(
     weights: Sequence[float] = (5, 2, 1),
     share: float = 1.5,
     most: int = 2,
-    quality: str | None = None,
+    quality: DataFrame | None = None,
     seed: int = 7,
 ) -> DataFrame:
     """How many words of each document (``doc_id``, ``text``, ``source``) the mix takes.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
     (its source's), ``copies`` and ``taken`` (``copies`` x ``size``). Documents are
-    taken whole. ``quality`` names a column of positive weights: of two documents,
-    the one with the larger weight is likelier to be in the incomplete epoch; null
-    counts as 1. Keys are seeded hashes of ``doc_id``, so reruns agree.
+    taken whole. ``quality`` gives positive weights (``doc_id``, ``weight``; one row per
+    document): of two documents, the one with the larger weight is likelier to be in
+    the incomplete epoch; none or null counts as 1. Keys are seeded hashes of ``doc_id``, so reruns agree.
 
     Null and empty texts have size 0 and take part with no words. A null source is
     a source of its own. Repeated rows are documents of their own. An empty table gives no row.
     """
-    weight = F.coalesce(F.col(quality).cast("double"), F.lit(1.0)) if quality else F.lit(1.0)
-    weight = F.greatest(weight, F.lit(1e-6))
+    weight = F.greatest(F.coalesce(F.col("weight").cast("double"), F.lit(1.0)), F.lit(1e-6))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    sized = stored(
-        documents.select(
-            "doc_id",
-            F.col("source").cast("string").alias("source"),
-            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            (-F.log(uniform) / weight).alias("_key"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
+    # Words are counted before the weights are joined, so that no text is shuffled.
+    counted = documents.select(
+        "doc_id",
+        F.col("source").cast("string").alias("source"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.monotonically_increasing_id().alias("_row"),
     )
+    if quality is None:
+        weighed = counted.withColumn("weight", F.lit(1.0))
+    else:
+        weighed = counted.join(quality.select("doc_id", "weight"), "doc_id", "left")
+    sized = stored(weighed.select("doc_id", "source", "size", (-F.log(uniform) / weight).alias("_key"), "_row"))
     wanted = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     wanted = wanted.select(

@@ -55,17 +55,16 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.delete_repeated(documents)
 
 
-def with_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a weight from their label: good 2, bad 0.5, unknown null."""
+def quality_weights(labels: DataFrame) -> DataFrame:
+    """A weight for each labelled document: good 2, bad 0.5, unknown null."""
     weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5)
-    weights = labels.groupBy("doc_id").agg(F.max(weight).alias("weight"))
-    return documents.join(weights, "doc_id", "left")
+    return labels.groupBy("doc_id").agg(F.max(weight).alias("weight"))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes."""
-    documents = with_quality(read(spark, data_dir, "documents").select("doc_id", "text", "source"), read(spark, data_dir, "labels"))
-    return mixing.mix(documents, quality="weight").select("doc_id", "size", "source_size", "target", "taken")
+    weights = quality_weights(read(spark, data_dir, "labels"))
+    return mixing.mix(read(spark, data_dir, "documents"), quality=weights).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
