@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 512  # sequences packed together
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 600_000
 # White space to Python, but not to the tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -32,11 +32,11 @@ SCHEMA = (
 
 
 class _Words(dict):
-    """Ids of known words; others are looked up among those of the latest texts."""
+    """Ids of known words, as bytes; others are looked up among those of the latest texts."""
 
-    others: dict[str, tuple[int, ...]]
+    others: dict[str, bytes]
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         return self.others[word]
 
 
@@ -45,7 +45,8 @@ class WordTokenizer:
 
     Such a tokenizer treats each white-space separated word on its own, so the
     library is asked once per word and the ids of a text are looked up. The
-    table keeps the first ``_CACHED_WORDS`` words; others are asked again.
+    table keeps the first ``_CACHED_WORDS`` words; others are asked again. Ids are
+    kept as bytes, so that a text's ids are its words' bytes in a row.
     """
 
     def __init__(self, definition: str):
@@ -58,21 +59,21 @@ class WordTokenizer:
         self._separator = token.content
         self._known = _Words()
 
-    def _ask(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+    def _ask(self, words: list[str]) -> dict[str, bytes]:
         plain = [w for w in words if self._separator not in w]
         runs = [plain[i : i + 1000] for i in range(0, len(plain), 1000)] + [[w] for w in words if self._separator in w]
         texts = [self._separator.join(run) for run in runs]
-        found: dict[str, tuple[int, ...]] = {}
+        found: dict[str, bytes] = {}
         for run, encoded in zip(runs, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            ids = tuple(encoded.ids)
+            ids = np.array(encoded.ids, dtype="<u4")
+            data = ids.tobytes()
             if len(run) == 1:
-                found[run[0]] = ids
+                found[run[0]] = data
                 continue
-            ends = [*np.flatnonzero(np.array(ids) == self._between).tolist(), len(ids)]
-            start = 0
-            for word, end in zip(run, ends, strict=True):
-                found[word] = ids[start:end]
-                start = end + 1
+            ends = (np.flatnonzero(ids == self._between) * 4).tolist()
+            starts = [0, *[end + 4 for end in ends]]
+            for word, start, end in zip(run, starts, [*ends, len(data)], strict=True):
+                found[word] = data[start:end]
         return found
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
@@ -83,7 +84,7 @@ class WordTokenizer:
             self._known.update(new)
         self._known.others = new
         find = self._known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(find, words)), dtype="<u4") for words in split]
+        return [np.frombuffer(b"".join(map(find, words)), dtype="<u4") for words in split]
 
 
 @lru_cache(maxsize=2)
