@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +24,17 @@ TRAINING_ROWS = 20_000
 VOCABULARY = 1 << 13
 MIN_DOCUMENTS = 3  # a word in fewer training texts is left out
 FOLDS = 3
-
-
-STEM = 5  # letters that stand for a word, so that its other forms count too
+STEM = 5  # letters that also stand for a word, so that its other forms count too
 
 
 def words(text: Column) -> Column:
-    """The distinct stems of a text's lower-cased runs of letters; null is empty."""
-    found = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")
-    return F.array_distinct(F.transform(found, lambda word: F.substring(word, 1, STEM)))
+    """All lower-cased runs of letters of a text, repeats included, and the stems of the longer ones; null is empty.
+
+    A stem ends with ``*``, so that it differs from a word of the same letters.
+    """
+    found = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), lambda word: word != "")
+    longer = F.filter(found, lambda word: F.length(word) >= STEM)
+    return F.concat(found, F.transform(longer, lambda word: F.concat(F.substring(word, 1, STEM), F.lit("*"))))
 
 
 class Chain:
@@ -45,16 +47,21 @@ class Chain:
         """Add ``p_<category>`` for every category; all are 0 if nothing could be learnt."""
         if self._vectorizer is None:
             return documents.withColumns({f"p_{c}": F.lit(0.0) for c in self._models})
-        scored = self._vectorizer.transform(documents.withColumn("_words", words(F.col("text"))))
+        scored = _weigh(self._vectorizer.transform(documents.withColumn("_words", words(F.col("text")))))
         earlier: list[str] = []
         for category, model in self._models.items():
             scored = _predict(model, scored, earlier, f"p_{category}")
             earlier.append(f"p_{category}")
-        return scored.drop("_words", "_counts")
+        return scored.drop("_words", "_weights")
+
+
+def _weigh(rows: DataFrame) -> DataFrame:
+    """Counts relative to the length of their vector, so that long and short texts compare."""
+    return Normalizer(inputCol="_counts", outputCol="_weights").transform(rows).drop("_counts")
 
 
 def _features(rows: DataFrame, earlier: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=["_counts", *earlier], outputCol="_features").transform(rows)
+    return VectorAssembler(inputCols=["_weights", *earlier], outputCol="_features").transform(rows)
 
 
 def _predict(model: LogisticRegressionModel, rows: DataFrame, earlier: Sequence[str], name: str) -> DataFrame:
@@ -69,7 +76,7 @@ def _fit(rows: DataFrame, category: str, earlier: Sequence[str]) -> LogisticRegr
         rawPredictionCol="_raw",
         probabilityCol="_chance",
         predictionCol="_class",
-        regParam=3e-4,
+        regParam=1e-3,
         elasticNetParam=1.0,  # most words say nothing
         maxIter=25,
         family="binomial",
@@ -101,13 +108,11 @@ def fit_chain(
             F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(folds)).alias("_fold"),
         )
     )
-    found = chosen.select(F.explode("_words").alias("word")).groupBy("word").count()
+    found = chosen.select(F.explode(F.array_distinct("_words")).alias("word")).groupBy("word").count()
     if not found.where(F.col("count") >= MIN_DOCUMENTS).take(1):
         return Chain(None, dict.fromkeys(categories))
-    vectorizer = CountVectorizer(
-        inputCol="_words", outputCol="_counts", vocabSize=VOCABULARY, minDF=MIN_DOCUMENTS, binary=True
-    ).fit(chosen)
-    rows = vectorizer.transform(chosen).drop("_words").persist()
+    vectorizer = CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=VOCABULARY, minDF=MIN_DOCUMENTS).fit(chosen)
+    rows = _weigh(vectorizer.transform(chosen)).drop("_words").persist()
     models: dict[str, LogisticRegressionModel] = {}
     earlier: list[str] = []
     for i, category in enumerate(categories):

@@ -157,6 +157,18 @@ def test_chain_finds_toxic_texts_it_has_not_seen(spark):
     assert not any(r["is_toxic"] for r in toxicity.judge(data, toxicity.fit_chain(data.limit(0))).collect())
 
 
+def test_chain_tells_repeated_signs_from_single_ones(spark):
+    # Invented labels: every text has one form of "grumbl", toxic ones have five.
+    forms = ["grumbler", "grumbling", "grumbled", "grumbles", "grumbly"]
+    rows = [
+        (i, " ".join([*(forms if i % 4 == 0 else [forms[i % 5]]), *(f"plain{chr(97 + (i * k) % 23)}" for k in range(1, 12))]), int(i % 4 == 0))
+        for i in range(300)
+    ]
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    chain = toxicity.fit_chain(data.where("doc_id < 200"), ["toxic"])
+    assert all(r["is_toxic"] == bool(r["toxic"]) for r in toxicity.judge(data.where("doc_id >= 200"), chain).collect())
+
+
 def test_longest_rule_decides_before_the_list(spark):
     urls = {
         "https://a.EXAMPLE.org/es/1?x": ("example.org/es/", "block"),
