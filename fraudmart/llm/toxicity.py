@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,7 @@ from fraudmart.llm.shared import stored
 
 CATEGORIES = ("low_quality", "toxic")
 TRAINING_ROWS = 20_000
-VOCABULARY = 1 << 13
-MIN_DOCUMENTS = 3  # a word in fewer training texts is left out
+WIDTH = 1 << 18  # hashed features; no word is left out, however rare
 FOLDS = 3
 STEM = 5  # letters that also stand for a word, so that its other forms count too
 
@@ -38,30 +38,39 @@ def words(text: Column) -> Column:
 
 
 class Chain:
-    """A fitted chain: the word list and one linear model for each category."""
+    """A fitted chain: one linear model for each category, or None if nothing could be learnt."""
 
-    def __init__(self, vectorizer: CountVectorizerModel | None, models: dict[str, LogisticRegressionModel]):
-        self._vectorizer, self._models = vectorizer, models
+    def __init__(self, models: dict[str, LogisticRegressionModel | None]):
+        self._models = models
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``p_<category>`` for every category; all are 0 if nothing could be learnt."""
-        if self._vectorizer is None:
+        if None in self._models.values():
             return documents.withColumns({f"p_{c}": F.lit(0.0) for c in self._models})
-        scored = _weigh(self._vectorizer.transform(documents.withColumn("_words", words(F.col("text")))))
+        scored = _weigh(documents)
         earlier: list[str] = []
         for category, model in self._models.items():
             scored = _predict(model, scored, earlier, f"p_{category}")
             earlier.append(f"p_{category}")
-        return scored.drop("_words", "_weights")
+        return scored.drop("_weights")
 
 
-def _weigh(rows: DataFrame) -> DataFrame:
-    """Counts relative to the length of their vector, so that long and short texts compare."""
-    return Normalizer(inputCol="_counts", outputCol="_weights").transform(rows).drop("_counts")
+def _weigh(texts: DataFrame) -> DataFrame:
+    """Add word counts relative to the length of their vector, so that long and short texts compare."""
+    counted = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=WIDTH).transform(texts.withColumn("_words", words(F.col("text"))))
+    return Normalizer(inputCol="_counts", outputCol="_weights").transform(counted).drop("_words", "_counts")
+
+
+@F.udf(VectorUDT())
+def _extended(weights: SparseVector, chances: list[float]) -> SparseVector:
+    """VectorAssembler would name every hashed feature in the plan, which takes minutes."""
+    size = weights.size
+    added = range(size, size + len(chances))
+    return SparseVector(size + len(chances), [*weights.indices, *added], [*weights.values, *chances])
 
 
 def _features(rows: DataFrame, earlier: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=["_weights", *earlier], outputCol="_features").transform(rows)
+    return rows.withColumn("_features", _extended("_weights", F.array(*earlier)) if earlier else F.col("_weights"))
 
 
 def _predict(model: LogisticRegressionModel, rows: DataFrame, earlier: Sequence[str], name: str) -> DataFrame:
@@ -93,8 +102,8 @@ def fit_chain(
     """Fit the chain on rows with ``doc_id``, ``text`` and a 0/1 column per category.
 
     Rows with a null category are left out. About ``training_rows`` rows, chosen by
-    a hash of ``doc_id``, are used if there are more. Without labelled rows, or
-    without a word that ``MIN_DOCUMENTS`` of them share, the chain scores 0.
+    a hash of ``doc_id``, are used if there are more. Without labelled rows in two
+    folds at least, the chain scores 0.
     """
     complete = labelled.select("doc_id", "text", *[F.col(c).cast("double").alias(c) for c in categories]).na.drop(
         subset=list(categories)
@@ -103,16 +112,14 @@ def fit_chain(
     draw = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20))
     chosen = stored(
         complete.where(draw < share * (1 << 20)).select(
-            words(F.col("text")).alias("_words"),
+            "text",
             *categories,
             F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(folds)).alias("_fold"),
         )
     )
-    found = chosen.select(F.explode(F.array_distinct("_words")).alias("word")).groupBy("word").count()
-    if not found.where(F.col("count") >= MIN_DOCUMENTS).take(1):
-        return Chain(None, dict.fromkeys(categories))
-    vectorizer = CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=VOCABULARY, minDF=MIN_DOCUMENTS).fit(chosen)
-    rows = _weigh(vectorizer.transform(chosen)).drop("_words").persist()
+    if chosen.select("_fold").distinct().count() < 2:
+        return Chain(dict.fromkeys(categories))
+    rows = _weigh(chosen).drop("text").persist()
     models: dict[str, LogisticRegressionModel] = {}
     earlier: list[str] = []
     for i, category in enumerate(categories):
@@ -130,7 +137,7 @@ def fit_chain(
         ]
         rows = reduce(DataFrame.unionByName, parts).persist()
         earlier.append(f"p_{category}")
-    return Chain(vectorizer, models)
+    return Chain(models)
 
 
 def judge(documents: DataFrame, chain: Chain, *, category: str = "toxic", threshold: float = 0.5) -> DataFrame:

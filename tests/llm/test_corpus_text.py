@@ -169,6 +169,17 @@ def test_chain_tells_repeated_signs_from_single_ones(spark):
     assert all(r["is_toxic"] == bool(r["toxic"]) for r in toxicity.judge(data.where("doc_id >= 200"), chain).collect())
 
 
+def test_chain_learns_from_words_that_are_rarer_than_thousands_of_others(spark):
+    # Invented labels: "scoundrel" marks toxic texts.
+    letters = "abcdefghijklmnopqrstu"
+    common = " ".join(f"{a}{b}{c}xx" for a in letters for b in letters for c in letters)
+    data = spark.createDataFrame(
+        [(i, f"{common} {'scoundrel' if i % 4 == 0 else ''}", int(i % 4 == 0)) for i in range(60)], "doc_id long, text string, toxic int"
+    )
+    judged = toxicity.judge(data, toxicity.fit_chain(data.where("doc_id < 40"), ["toxic"])).collect()
+    assert all(r["is_toxic"] == bool(r["toxic"]) for r in judged)
+
+
 def test_longest_rule_decides_before_the_list(spark):
     urls = {
         "https://a.EXAMPLE.org/es/1?x": ("example.org/es/", "block"),
