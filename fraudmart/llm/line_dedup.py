@@ -1,11 +1,11 @@
 """Delete passages that a later document shares with an earlier one.
 
 Documents meet through rare hashes: each line is hashed together with the lines
-after it up to the length of a passage, so that common short lines lead nowhere. A
-passage that n documents share gives n - 1 pairs, each of the first document that
-has it and a later one. A pair's lines are aligned with patience diff, and aligned
-blocks that are long enough are deleted from the later document. The first
-document that has a passage always keeps it.
+after it, and with those before it, up to the length of a passage, so that common
+short lines lead nowhere. A passage that n documents share gives n - 1 pairs, each
+of the first document that has it and a later one. A pair's passages are aligned
+with patience diff and deleted from the later document, until it shares none. The
+first document that has a passage always keeps it.
 """
 
 from __future__ import annotations
@@ -70,37 +70,51 @@ def aligned_blocks(earlier: list[Line], later: list[Line]) -> list[list[tuple[in
     return blocks
 
 
-def repeated_positions(earlier: Iterable[int], later: Iterable[int], words: list[int], min_words: int) -> list[int]:
-    """Positions in ``later`` of all blocks of ``min_words`` or more words that ``earlier`` has.
+def repeated_positions(earlier: Iterable[int], later: Iterable[int], spans: Iterable[range]) -> set[int]:
+    """Positions of the lines in all passages of ``later`` that ``earlier`` has.
 
-    What an alignment leaves is aligned again, which finds passages in another order.
+    Passages are given by their hashes, and those of ``later`` also by their lines.
+    What an alignment leaves is numbered and aligned again, which finds passages in
+    another order and repeated ones. Each alignment finds one passage at least.
+    """
+    known = set(earlier)
+    rest = [(passage, span) for passage, span in zip(later, spans, strict=True) if passage in known]
+    shared = {passage for passage, _ in rest}
+    first = unique_lines(passage for passage in earlier if passage in shared)
+    found: set[int] = set()
+    while rest:
+        for block in aligned_blocks(first, unique_lines(passage for passage, _ in rest)):
+            for _, at in block:
+                found.update(rest[at][1])
+        rest = [x for x in rest if not found.issuperset(x[1])]
+    return found
+
+
+def _passages(lines: str, min_words: int, *, backwards: bool) -> Column:
+    """For each line, the shortest passage from it on of ``min_words`` words; null if there are fewer.
+
+    ``backwards`` is for reversed lines. Passages that start at a line reach all of a
+    longer one but its last lines, and passages that end at a line all but its first.
     """
-    found: list[int] = []
-    first, rest = unique_lines(earlier), unique_lines(later)
-    while True:
-        blocks = [[rest[y][0] for _, y in block] for block in aligned_blocks(first, rest)]
-        new = {at for block in blocks if sum(words[at] for at in block) >= min_words for at in block}
-        if not new:
-            return found
-        found.extend(new)
-        rest = [line for line in rest if line[0] not in new]
-
-
-def _passages(lines: Column, min_words: int) -> Column:
-    """For each line, a hash of it and the lines after it up to ``min_words`` words; null if there are fewer."""
 
     def extend(passage: Column, line: Column) -> Column:
-        longer = F.struct((passage["words"] + line["words"]).alias("words"), F.xxhash64(passage["hash"], line["hash"]).alias("hash"))
+        longer = F.struct(
+            (passage["words"] + line["words"]).alias("words"),
+            (passage["size"] + 1).alias("size"),
+            F.xxhash64(passage["hash"], line["hash"]).alias("hash"),
+        )
         return F.when(passage["words"] >= min_words, passage).otherwise(longer)
 
-    empty = F.struct(F.lit(0).alias("words"), F.lit(0).cast("long").alias("hash"))
-    return F.transform(
-        lines,
+    def passage(i: Column) -> Column:
+        def finish(p: Column) -> Column:
+            start = F.size(lines) - i - p["size"] if backwards else i
+            return F.when(p["words"] >= min_words, F.struct(start.alias("start"), p["size"].alias("size"), p["hash"].alias("hash")))
+
         # Each line has a word at least, so that min_words lines are enough.
-        lambda _, i: F.aggregate(
-            F.slice(lines, i + 1, F.lit(min_words)), empty, extend, lambda p: F.when(p["words"] >= min_words, p["hash"])
-        ),
-    )
+        return F.aggregate(F.slice(lines, i + 1, F.lit(min_words)), empty, extend, finish)
+
+    empty = F.struct(F.lit(0).alias("words"), F.lit(0).alias("size"), F.lit(int(backwards)).cast("long").alias("hash"))
+    return F.transform(lines, lambda _, i: passage(i))
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -118,15 +132,21 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     lined = documents.select("doc_id", every.alias("lines")).select(
         "doc_id", F.filter("lines", lambda x: x["words"] > 0).alias("lines")
     )
-    lined = stored(lined.select("doc_id", "lines", _passages(F.col("lines"), min_words).alias("passages")))
+    both_ways = lined.select("doc_id", "lines", F.reverse("lines").alias("back")).select(
+        "doc_id",
+        F.col("lines.number").alias("number"),
+        F.concat(_passages("lines", min_words, backwards=False), _passages("back", min_words, backwards=True)).alias("passages"),
+    )
+    # In order of their first line.
+    lined = stored(both_ways.withColumn("passages", F.array_sort(F.filter("passages", lambda p: p.isNotNull()))))
 
-    passages = lined.select("doc_id", F.explode("passages").alias("passage")).where("passage is not null")
+    passages = lined.select("doc_id", F.explode("passages.hash").alias("passage"))
     first = passages.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     pairs = stored(
         passages.join(first.where("first < last").drop("last"), "passage").where("first < doc_id").select("first", "doc_id").distinct()
     )
-    later = lined.select("doc_id", *[F.col(f"lines.{c}").alias(c) for c in ("number", "hash", "words")])
-    earlier = lined.select(F.col("doc_id").alias("first"), F.col("lines.hash").alias("first_hash"))
+    later = lined.select("doc_id", "number", *[F.col(f"passages.{c}").alias(c) for c in ("start", "size", "hash")])
+    earlier = lined.select(F.col("doc_id").alias("first"), F.col("passages.hash").alias("first_hash"))
     both = pairs.join(later, "doc_id").join(earlier, "first")
 
     def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,7 +154,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
             out = [
                 (row.doc_id, row.number[at])
                 for row in frame.itertuples(index=False)
-                for at in repeated_positions(row.first_hash, row.hash, row.words, min_words)
+                for at in repeated_positions(row.first_hash, row.hash, map(range, row.start, row.start + row.size))
             ]
             yield pd.DataFrame(out, columns=["doc_id", "number"])
 

@@ -125,6 +125,23 @@ def test_passages_are_found_in_any_order_and_without_a_common_first_line(spark):
     assert found == [*texts[:3], "\nown", *texts[4:]]
 
 
+def test_every_long_block_of_an_earlier_document_is_deleted(spark):
+    # Invented lines of 1, 2 and 6 words; a passage has 6.
+    lines = ["x", "y", "p q", "r s", "a b c d e f"]
+    random = np.random.default_rng(4)
+    texts = [[4, 0, 1], [0, 1, 4], [0, 2, 0, 3, 1, 1], [2, 0, 3, 1, 1], *[random.integers(0, 5, 9).tolist() for _ in range(60)]]
+    rows = [(i, "\n".join(lines[x] for x in text)) for i, text in enumerate(texts)]
+    found = line_dedup.delete_repeated(spark.createDataFrame(rows, "doc_id long, text string"), min_words=6).collect()
+    blocks = set()
+    expected = {}
+    for i, text in enumerate(texts):
+        spans = [(a, b) for a in range(len(text)) for b in range(a + 1, len(text) + 1) if sum(len(lines[x].split()) for x in text[a:b]) >= 6]
+        gone = {at for a, b in spans if tuple(text[a:b]) in blocks for at in range(a, b)}
+        expected[i] = "\n".join(lines[x] for at, x in enumerate(text) if at not in gone)
+        blocks |= {tuple(text[a:b]) for a, b in spans}
+    assert {r["doc_id"]: r["text"] for r in found} == expected
+
+
 def test_mix_reaches_targets_with_whole_documents(spark):
     rows = [(i, "w " * (1 + i * 7 % 90), f"s{i % 4}" if i % 4 else None) for i in range(2000)]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
