@@ -29,9 +29,16 @@ def delete_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each near-duplicate group."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each near-duplicate group, the one with the smallest doc_id.
+
+    Rows are told apart by their own number: of rows that repeat a doc_id in one group
+    a single one stays, and a document without an id stays if its group has no other.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return numbered.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

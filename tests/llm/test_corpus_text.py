@@ -75,6 +75,15 @@ def test_near_duplicates_and_texts_without_words_share_groups(documents):
     assert simhash.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays_whatever_its_id(spark):
+    import corpus_pipeline
+
+    one, two, three = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(None, one), (7, two), (7, two), (5, two), (None, two), (9, three), (9, three)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == [(one, None), (two, 5), (three, 9)]
+
+
 def test_links_equal_all_pairs_even_for_groups_over_the_limit(spark):
     random = np.random.default_rng(1)
     base = random.integers(0, 1 << 63, 20)
