@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.llm import bit_sliced, line_dedup, maxent_lm, mixing, packing, prefix_forest, simhash, token_counts, toxicity
+from fraudmart.llm import bit_sliced, bpe, lexical, line_dedup, maxent_lm, mixing, packing, prefix_forest, simhash, token_counts, toxicity
 from fraudmart.llm.shared import read
 
 
@@ -75,3 +75,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_vector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 highest integer inner products of every fiftieth embedding."""
     return bit_sliced.top_scores(read(spark, data_dir, "embeddings"))
+
+
+def ranked_benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of what they decode to."""
+    definition = tokenizer_file("word_bpe_49k.json")
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return bpe.decode(bpe.encode(read(spark, data_dir, "documents"), definition), definition).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
