@@ -145,11 +145,10 @@ def proofs(tree: Tree) -> DataFrame:
             upper = above.select(F.col("_group").alias("_g"), F.col("_at").alias("_run"), F.col("path").alias("_above"))
             runs = runs.join(upper, F.col("_group").eqNullSafe(F.col("_g")) & (F.col("run") == F.col("_run")))
         rest = F.array() if above is None else F.col("_above")
-        each = runs.withColumn("_above", rest.cast("array<struct<before:string,after:string>>")).select(
-            "*", F.posexplode("members").alias("_place", "member")
-        )
-        path = F.concat(_own_path(F.col("_place").cast("long")), F.col("_above"))
-        above = each.select("_group", "member.*", path.alias("path"))
+        # Paths are made within a run, so that its log isn't copied for every leaf.
+        above_ = rest.cast("array<struct<before:string,after:string>>")
+        each = F.transform("members", lambda member, at: F.struct(member.alias("member"), F.concat(_own_path(at.cast("long")), above_).alias("path")))
+        above = runs.select("_group", F.inline(each)).select("_group", "member.*", "path")
     return above
 
 
