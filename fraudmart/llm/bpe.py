@@ -24,7 +24,7 @@ _CACHED = 600_000  # words, and pieces of words, in each Python worker
 _CACHED_LENGTH = 64
 _TEXTS = 200  # texts held as Python objects at once
 # White space to Python, but not to the tokenizer.
-_KEPT = re.compile("[\x1c-\x1f]")
+_KEPT = "\x1c\x1d\x1e\x1f"
 _SPACE = re.compile("[^\\S\x1c-\x1f]+")
 
 
@@ -113,7 +113,7 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         if self._plain and word.isascii() and word.isalpha():
             found = self._merges[word.lower()]
-        elif self._find_special and self._find_special.search(word):
+        elif any(s in word for s in self._special):
             parts = self._find_special.split(word)
             found = b"".join(self._special[part] if i % 2 else self._pieces(part) for i, part in enumerate(parts))
         else:
@@ -126,7 +126,7 @@ class Encoder(dict):
         return b"".join([self._merges[piece] for piece, _ in self._cut(self._normalise(word))])
 
     def encode(self, text: str) -> np.ndarray:
-        words = [w for w in _SPACE.split(text) if w] if _KEPT.search(text) else text.split()
+        words = [w for w in _SPACE.split(text) if w] if any(c in text for c in _KEPT) else text.split()
         return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype="u4")
 
 
@@ -184,7 +184,14 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, _TEXTS):
                 some = batch.slice(first, _TEXTS)
-                texts = [" ".join([strings[i] for i in ids or () if i in strings]) for ids in some.column(1).to_pylist()]
+                ids = some.column(1).flatten().to_numpy(zero_copy_only=False).tolist()
+                ends = np.cumsum([0, *some.column(1).value_lengths().fill_null(0).to_pylist()]).tolist()
+                texts = []
+                for start, end in zip(ends, ends[1:], strict=False):
+                    try:
+                        texts.append(" ".join(map(strings.__getitem__, ids[start:end])))
+                    except KeyError:
+                        texts.append(" ".join(strings[i] for i in ids[start:end] if i in strings))
                 yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "decoded"])
 
     return encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>")).mapInArrow(
