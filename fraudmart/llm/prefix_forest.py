@@ -92,9 +92,15 @@ def nearest(
 
     def search(index, ids, block, query_ids, queries):
         out = ([], [], [])
-        for query_id, query, near in zip(query_ids, queries, index.candidates(queries, wanted), strict=True):
+        # One matrix product finds which candidates come into question; these are then measured row by row.
+        products = queries @ block.T
+        for i, (query_id, near) in enumerate(zip(query_ids, index.candidates(queries, wanted), strict=True)):
             near = near[ids[near] != query_id]
-            scores = block[near] @ query
+            rough = products[i, near]
+            if len(near) > k:
+                least = np.partition(rough, len(rough) - k)[len(rough) - k]
+                near = near[rough >= least - 1e-9 * max(1.0, abs(least))]
+            scores = (block[near] * queries[i]).sum(axis=1)
             best = best_rows(scores, ids[near], k)
             for column, values in zip(out, (np.full(len(best), query_id), ids[near][best], scores[best]), strict=True):
                 column.append(values)
