@@ -9,6 +9,8 @@ are resolved by id.
 
 from __future__ import annotations
 
+from math import floor
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +18,23 @@ from pyspark.sql import functions as F
 from fraudmart.llm.vector_blocks import search_blocks, usable
 
 SCALE = 256
-# Components are held to +-2^40, so that sums of products fit in 64 bits for all
-# but absurdly large vectors.
-_LIMIT = 1 << 40
+# Sums of products of smaller numbers fit in 64 bits, for up to 2^15 components.
+_SMALL = 1 << 24
+_LARGEST = (1 << 63) - 1
 
 
 def quantised(vectors: np.ndarray) -> np.ndarray:
-    return np.clip(np.floor(vectors * SCALE), -_LIMIT, _LIMIT).astype(np.int64)
+    return np.floor(vectors * SCALE).astype(np.int64)
+
+
+def _is_small(vectors: np.ndarray) -> np.ndarray:
+    """Which vectors have only small numbers; the others are scored one by one."""
+    return (np.abs(np.floor(vectors * SCALE)) < _SMALL).all(axis=-1)
+
+
+def _exact_score(a: np.ndarray, b: np.ndarray) -> int:
+    """Inner product in integers of any size."""
+    return sum(floor(x * SCALE) * floor(y * SCALE) for x, y in zip(a.tolist(), b.tolist(), strict=True))
 
 
 class SlicedIndex:
@@ -110,23 +122,38 @@ def top_scores(
     A component x counts as floor(256 x). Ties go to the smaller id. Null vectors
     and those with null or non-finite components take no part; a shorter vector
     counts as one with zeros at its end. Exactly repeated rows count once, and a
-    query never finds rows with its own id.
+    query never finds rows with its own id. A score that 64 bits can't hold is given
+    as the largest or smallest number that they can. Other columns are left out, and
+    an empty table gives no row.
     """
 
-    def search(index, ids, block, query_ids, queries):
+    def build(_, block):
+        small = np.flatnonzero(_is_small(block))
+        return small, np.setdiff1d(np.arange(len(block)), small), SlicedIndex(block[small]) if len(small) else None
+
+    def search(built, ids, block, query_ids, queries):
+        small, large, index = built
         out = ([], [], [])
-        for query_id, query in zip(query_ids, quantised(queries), strict=True):
-            own = np.zeros(len(index._all) * 64, np.uint8)
-            own[np.searchsorted(ids, query_id, "left") : np.searchsorted(ids, query_id, "right")] = 1
-            without = np.packbits(own, bitorder="little").view("<u8")
-            best = index.top(index.scores(query), k, without)
-            for column, values in zip(
-                out, (np.full(len(best), query_id), ids[best], quantised(block[best]) @ query), strict=True
-            ):
+        for query_id, query, whole in zip(query_ids, queries, _is_small(queries), strict=True):
+            found, scores = np.zeros(0, np.int64), []
+            if whole and index is not None:
+                own = np.zeros(len(index._all) * 64, np.uint8)
+                own[: len(small)] = ids[small] == query_id
+                factors = quantised(query)
+                found = small[index.top(index.scores(factors), k, np.packbits(own, bitorder="little").view("<u8"))]
+                scores = (quantised(block[found]) @ factors).tolist()
+            rest = large if whole else np.arange(len(block))
+            rest = rest[ids[rest] != query_id]
+            if len(rest):
+                found = np.concatenate([found, rest])
+                scores += [_exact_score(block[i], query) for i in rest]
+                best = sorted(range(len(found)), key=lambda i: (-scores[i], ids[found[i]]))[:k]
+                found, scores = found[best], [max(-_LARGEST, min(_LARGEST, scores[i])) for i in best]
+            for column, values in zip(out, (np.full(len(found), query_id), ids[found], np.array(scores, np.int64)), strict=True):
                 column.append(values)
         return tuple(np.concatenate(c) for c in out)
 
     rows = usable(vectors, key, vector)
     return search_blocks(
-        rows, F.col("id") % every == 0, lambda _, block: SlicedIndex(block), search, k, "long"
+        rows, F.col("id") % every == 0, build, search, k, "long"
     ).withColumn("rank", F.col("rank").cast("int"))
