@@ -164,20 +164,23 @@ def near_duplicates(documents: DataFrame, *, shingle: int = 3, distance: int = 3
     shingle, and a null or empty text has fingerprint zero. Fingerprints link at
     ``distance`` or fewer differing bits. Returns ``doc_id``, ``fingerprint`` (16
     hexadecimal digits) and ``component_id``, the smallest doc_id that links reach,
-    directly or in steps. Repeated rows give repeated rows; an empty table, none.
+    directly or in steps; it is null if none of them has an id. Repeated rows give repeated rows; an empty table, none.
 
     A group whose compared blocks agree but which exceeds ``GROUP_LIMIT`` distinct
     fingerprints is compared again in finer blocks, where a group can't have more
     than 2^16 distinct fingerprints at the default distance.
     """
     printed = stored(fingerprints(documents, shingle))
-    distinct = stored(printed.groupBy("print").agg(F.min("doc_id").alias("node")))
+    # A fingerprint's node has a number of its own, since its documents may have no id.
+    numbered = printed.groupBy("print").agg(F.min("doc_id").alias("least")).withColumn("node", F.monotonically_increasing_id())
+    distinct = stored(numbered)
     found = stored(_links(distinct, BLOCKS, distance, GROUP_LIMIT))
     links = found.where("b is not null")
     large = found.where("b is null").select(F.col("a").alias("node")).distinct()
     if large.take(1):
         links = links.unionByName(_links(distinct.join(large, "node"), FINE_BLOCKS, distance, None))
-    component = connected(links)
-    named = distinct.join(component, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
+    joined = distinct.join(connected(links), "node", "left").select("print", "least", F.coalesce("component", "node").alias("component"))
+    smallest = joined.groupBy("component").agg(F.min("least").alias("component_id"))
+    named = joined.join(smallest, "component").select("print", "component_id")
     digits = F.lower(F.lpad(F.hex("print"), 16, "0"))
     return printed.join(named, "print").select("doc_id", digits.alias("fingerprint"), "component_id")
