@@ -175,12 +175,12 @@ def delete_repeated(documents: DataFrame, *, min_words: int = MIN_WORDS) -> Data
     texts without a repeated passage come back unchanged to the byte. Rows that
     share an id are edited alike. An empty table gives no row.
     """
-    removed = repeated_lines(documents, min_words).withColumnRenamed("doc_id", "_doc_id")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("lines", i))
+    removed = repeated_lines(documents.select("doc_id", "text"), min_words).select(F.col("doc_id").alias("_doc_id"), F.col("lines").alias("_lines"))
+    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i))
     return (
         documents.drop("removed_lines")
         .join(removed, F.col("doc_id") == F.col("_doc_id"), "left")
-        .withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .withColumn("removed_lines", F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")))
-        .drop("_doc_id", "lines")
+        .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+        .withColumn("removed_lines", F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")))
+        .drop("_doc_id", "_lines")
     )
