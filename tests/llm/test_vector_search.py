@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 pytest.importorskip("fraudmart.llm")
+from pyspark.sql import functions as F  # noqa: E402
+
 from fraudmart.llm import bit_sliced, prefix_forest, vector_blocks  # noqa: E402
 
 
@@ -53,3 +55,10 @@ def test_forest_recall():
 def test_empty_table(vectors):
     _, table = vectors
     assert bit_sliced.top_scores(table.limit(0)).count() == prefix_forest.nearest(table.limit(0)).count() == 0
+
+
+def test_components_of_any_size_are_scored_exactly(spark):
+    rows = [(50, [1.0, 0.5]), (1, [1e10, 0.0]), (2, [2e10, 0.0]), (3, [0.25, 1.0]), (4, [1e300, 0.0]), (5, [None, 1.0]), (6, [-1e300, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("score", F.lit("clash"))
+    found = [(r["vec_id"], r["score"]) for r in bit_sliced.top_scores(table).orderBy("rank").collect()]
+    assert found == [(4, 2**63 - 1), (2, 1310720000000000), (1, 655360000000000), (3, 64 * 256 + 256 * 128), (6, 1 - 2**63)]
