@@ -42,10 +42,19 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it."""
-    weights = quality_weights(read(spark, sf_dir, "labels"))
-    copies = mixing.mix(docs, quality=weights).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """Each document as often as the mix takes it.
+
+    Rows are told apart by their own number, so that those without an id or with a
+    repeated one are taken as often as their text asks for.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    weights = numbered.select("_row", "doc_id").join(quality_weights(read(spark, sf_dir, "labels")), "doc_id")
+    copies = mixing.mix(
+        numbered.select(F.col("_row").alias("doc_id"), "text", "source"),
+        quality=weights.select(F.col("_row").alias("doc_id"), "weight"),
+    )
+    taken = copies.where("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
+    return numbered.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
