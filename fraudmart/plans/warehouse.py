@@ -9,8 +9,11 @@ a load that stops partway resumes where it stopped and a rerun changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,12 +77,33 @@ def _validity(as_of: str | datetime) -> list[Column]:
 
 
 # ---------------------------------------------------------------- dimensions
+#
+# Every dimension can continue a stored one: members that ``stored`` has are left
+# out, and keys go on above its highest.
 
 
-def dim_card(db_card: DataFrame, db_user: DataFrame, valid: DataFrame, as_of: str | datetime) -> DataFrame:
+def _keyed(
+    members: DataFrame, identity: Sequence[str], order: Sequence[Column], key: str, stored: DataFrame | None, *, bounded: bool = False
+) -> DataFrame:
+    """Number members in ``order``. ``identity`` tells them apart, null being a value."""
+    if stored is None:
+        return with_dense_key(members, order, key, bounded=bounded)
+    known = stored.select(*[F.col(c).alias(f"_{c}") for c in identity])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in identity])
+    highest = stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    new = with_dense_key(members.join(known, same, "left_anti"), order, key, bounded=bounded)
+    return new.withColumn(key, F.col(key) + highest)
+
+
+def card_members(
+    db_card: DataFrame, db_user: DataFrame, valid: DataFrame, as_of: str | datetime, stored: DataFrame | None = None
+) -> DataFrame:
     """One row per (card type, user, exact age): database cards (owner resolved
     through the user table, null when absent) beat file cards, then the lowest
-    card id wins. Keys follow card type, user, card id and age, nulls first."""
+    card id wins. Keys follow card type, user, card id and age, nulls first.
+
+    Has the columns of the card dimension and ``card_age``, by which a later
+    delivery finds the cards that are already stored."""
     users = db_user.select(F.col("id").alias("_uid"))
     database = (
         db_card.join(users, db_card["user_fk"] == users["_uid"], "left")
@@ -96,7 +120,7 @@ def dim_card(db_card: DataFrame, db_user: DataFrame, valid: DataFrame, as_of: st
     )
     cards = keep_one(database.unionByName(from_file), ["card_type", "user_id", "card_age"], ["_src", "card_id"])
     order = [F.col(c).asc_nulls_first() for c in ("card_type", "user_id", "card_id", "card_age")]
-    keyed = with_dense_key(cards, order, "card_tk")
+    keyed = _keyed(cards, ["card_type", "user_id", "card_age"], order, "card_tk", stored)
     return keyed.select(
         "card_tk",
         "card_id",
@@ -104,10 +128,16 @@ def dim_card(db_card: DataFrame, db_user: DataFrame, valid: DataFrame, as_of: st
         card_age_band(F.col("card_age")).alias("card_age_category"),
         *_validity(as_of),
         "user_id",
+        "card_age",
     )
 
 
-def dim_location(db_location: DataFrame, db_state: DataFrame, valid: DataFrame) -> DataFrame:
+def dim_card(db_card: DataFrame, db_user: DataFrame, valid: DataFrame, as_of: str | datetime) -> DataFrame:
+    """The card dimension; see :func:`card_members`."""
+    return card_members(db_card, db_user, valid, as_of).drop("card_age")
+
+
+def dim_location(db_location: DataFrame, db_state: DataFrame, valid: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Database cities with country and population band, plus cities seen only
     in the file with country and band Unknown; keyed by country, then city."""
     states = db_state.select(F.col("id").alias("_sid"), F.col("name").alias("_state"))
@@ -130,7 +160,7 @@ def dim_location(db_location: DataFrame, db_state: DataFrame, valid: DataFrame)
         F.lit(_FILE).alias("_src"),
     )
     cities = keep_one(database.unionByName(from_file), ["city"], ["_src", "location_id"])
-    keyed = with_dense_key(cities, [F.col("state"), F.col("city")], "location_tk", bounded=True)
+    keyed = _keyed(cities, ["city"], [F.col("state"), F.col("city")], "location_tk", stored, bounded=True)
     return keyed.select("location_tk", "location_id", "city", "population_category", "state")
 
 
@@ -151,13 +181,17 @@ def _category_dimension(
     return keep_one(database.unionByName(from_file), [value_name], ["_src", id_name])
 
 
-def dim_authentication(db_authentication: DataFrame, valid: DataFrame, as_of: str | datetime) -> DataFrame:
+def dim_authentication(
+    db_authentication: DataFrame, valid: DataFrame, as_of: str | datetime, stored: DataFrame | None = None
+) -> DataFrame:
     """Title-cased methods from both sources, classed Secure, Insecure or Unknown."""
     methods = _category_dimension(
         db_authentication, "authentication_method", valid, "authentication_method",
         "authentication_id", "authentication_method",
     )
-    keyed = with_dense_key(methods, [F.col("authentication_method")], "authentication_tk", bounded=True)
+    keyed = _keyed(
+        methods, ["authentication_method"], [F.col("authentication_method")], "authentication_tk", stored, bounded=True
+    )
     return keyed.select(
         "authentication_tk",
         "authentication_id",
@@ -167,12 +201,14 @@ def dim_authentication(db_authentication: DataFrame, valid: DataFrame, as_of: st
     )
 
 
-def dim_merchant(db_merchant: DataFrame, valid: DataFrame) -> DataFrame:
+def dim_merchant(db_merchant: DataFrame, valid: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Title-cased categories from both sources, classed by merchant type."""
     categories = _category_dimension(
         db_merchant, "merchant_category", valid, "merchant_category", "merchant_id", "merchant_category"
     )
-    keyed = with_dense_key(categories, [F.col("merchant_category")], "merchant_tk", bounded=True)
+    keyed = _keyed(
+        categories, ["merchant_category"], [F.col("merchant_category")], "merchant_tk", stored, bounded=True
+    )
     return keyed.select(
         "merchant_tk", "merchant_id", "merchant_category", merchant_type(F.col("merchant_category")).alias("merchant_type")
     )
@@ -191,22 +227,22 @@ _TIME_KEY = ("year", "month", "day", "hour", "is_weekend")
 _FLAG_KEY = ("ip_address_flag", "previous_fraudulent_activity")
 
 
-def dim_time(db_transaction: DataFrame, valid: DataFrame) -> DataFrame:
+def dim_time(db_transaction: DataFrame, valid: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One row per observed calendar hour and reported weekend flag."""
     hours = (
         db_transaction.select(*_hour_parts(F.col("timestamp")), "is_weekend")
         .unionByName(valid.select(*_hour_parts(F.col("timestamp")), "is_weekend"))
         .distinct()
     )
-    return with_dense_key(hours, [F.col(c) for c in _TIME_KEY], "time_tk", bounded=True).select(
+    return _keyed(hours, _TIME_KEY, [F.col(c) for c in _TIME_KEY], "time_tk", stored, bounded=True).select(
         "time_tk", *_TIME_KEY
     )
 
 
-def dim_risk_flags(db_transaction: DataFrame, valid: DataFrame) -> DataFrame:
+def dim_risk_flags(db_transaction: DataFrame, valid: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Observed pairs of IP flag and prior-fraud flag (a junk dimension)."""
     pairs = db_transaction.select(*_FLAG_KEY).unionByName(valid.select(*_FLAG_KEY)).distinct()
-    return with_dense_key(pairs, [F.col(c) for c in _FLAG_KEY], "risk_flags_tk", bounded=True).select(
+    return _keyed(pairs, _FLAG_KEY, [F.col(c) for c in _FLAG_KEY], "risk_flags_tk", stored, bounded=True).select(
         "risk_flags_tk", *_FLAG_KEY
     )
 
@@ -291,12 +327,13 @@ def fact_from_flat(valid: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return rows.select(*_measures(rows, "transaction_id"), *FACT_COLUMNS[10:])
 
 
-def fact_transaction(relational: DataFrame, flat: DataFrame) -> DataFrame:
+def fact_transaction(relational: DataFrame, flat: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One row per transaction id, the database row kept whole when both
-    sources hold the id; keys follow the id text in binary order."""
+    sources hold the id; keys follow the id text in binary order. With ``stored``,
+    transactions that it has are left out, and keys go on above its highest."""
     file_only = flat.join(relational.select("transaction_id"), "transaction_id", "left_anti")
     merged = relational.unionByName(file_only)
-    keyed = with_dense_key(merged, [F.col("transaction_id")], "transaction_tk")
+    keyed = _keyed(merged, ["transaction_id"], [F.col("transaction_id")], "transaction_tk", stored)
     return keyed.select("transaction_tk", *FACT_COLUMNS)
 
 

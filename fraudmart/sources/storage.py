@@ -8,6 +8,9 @@ A stopped job therefore never exposes half a table.
 
 A load of several tables is a version. Readers see the newest complete version;
 a reload builds a new one beside it, and only a stopped load is continued.
+
+Tables that grow are kept as a sequence of loads, each with the new rows only.
+Readers see the rows of all complete loads.
 """
 
 from __future__ import annotations
@@ -145,3 +148,26 @@ def complete_version(spark: SparkSession, version: str) -> None:
     if not _complete(spark, version):
         fs, path = _hadoop_fs(spark, f"{version}/_COMPLETE")
         fs.create(path).close()
+
+
+def _loads(spark: SparkSession, store: str) -> list[str]:
+    return [f for f in list_folders(spark, store) if f.rsplit("/", 1)[-1].startswith("load=")]
+
+
+def open_load(spark: SparkSession, store: str, delivery: str) -> str:
+    """The folder for a delivery's new rows in a growing store.
+
+    The newest load is continued if it was stopped and is of the same ``delivery``;
+    otherwise a new one is begun. Loads must not run at the same time.
+    """
+    loads = _loads(spark, store)
+    if loads and loads[-1].endswith(f"-{delivery}") and not _complete(spark, loads[-1]):
+        return loads[-1]
+    return f"{store}/load={len(loads):08d}-{delivery}"
+
+
+def read_growing(spark: SparkSession, store: str, table: str) -> DataFrame | None:
+    """All rows of a growing table from the complete loads, or None if there is none."""
+    loads = [f for f in _loads(spark, store) if _complete(spark, f)]
+    folders = [committed_attempt(spark, f"{load}/{table}") for load in loads]
+    return spark.read.parquet(*folders) if folders else None
