@@ -1,5 +1,5 @@
-"""Fraud models on the flat model dataset: encoding, splits, rebalancing,
-boosted-tree training, cross-validated tuning and evaluation.
+"""Fraud models on the flat model dataset: encoding, splits, boosted-tree training
+and evaluation.
 
 Splits, folds and samples are seeded per transaction and cut on distributed
 ranks, so they are exact in size and identical for any partitioning. Samplers
@@ -11,8 +11,7 @@ from __future__ import annotations
 import itertools
 import math
 import uuid
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassifier, GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -56,30 +55,10 @@ NUMERIC_FEATURES = (
 FLAG_FEATURES = ("is_weekend", "ip_address_flag", "previous_fraudulent_activity")
 FEATURES = (*NUMERIC_FEATURES, *FLAG_FEATURES, *TEXT_FEATURES)
 
-# The tuning grid, each parameter's values in listed order.
-GRID_VALUES = {
-    "trees": (50, 100),
-    "max_depth": (5, 7),
-    "learning_rate": (0.05, 0.1),
-    "subsample": (0.7, 1.0),
-    "feature_subsample": (0.7, 1.0),
-    "min_gain": (0.0, 1.0),
-    "min_child_weight": (3, 5),
-}
-SAMPLERS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "smote": smote,
-    "borderline_smote": borderline_smote,
-    "svm_smote": svm_smote,
-}
 FOLDS = 3
 THRESHOLD = 0.5
 
 
-def full_grid() -> list[dict[str, float]]:
-    names = list(GRID_VALUES)
-    return [dict(zip(names, values)) for values in itertools.product(*GRID_VALUES.values())]
-
-
 # ------------------------------------------------------------------ encoding
 
 
@@ -205,10 +184,17 @@ def class_weight(train: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ training
 
 
-def _model_input(rows: DataFrame, weight: float | None = None) -> DataFrame:
-    """Vector features for MLlib, with NaN (missing attributes) set to -1."""
+def model_input(rows: DataFrame, weight: float | None = None) -> DataFrame:
+    """Vector features for MLlib, with NaN (missing attributes) set to -1.
+
+    ``complete`` tells whether none was missing; ``weight`` is that of a fraud row."""
     vec = F.transform("vec", lambda v: F.when(F.isnan(v), F.lit(-1.0)).otherwise(v))
-    out = rows.select("id", F.col("label").cast("double").alias("label"), array_to_vector(vec).alias("features"))
+    out = rows.select(
+        "id",
+        F.col("label").cast("double").alias("label"),
+        array_to_vector(vec).alias("features"),
+        (~F.exists("vec", lambda v: F.isnan(v))).alias("complete"),
+    )
     if weight is not None:
         out = out.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(float(weight))).otherwise(F.lit(1.0)))
     return out
@@ -233,7 +219,7 @@ def gbt(setting: dict[str, float] | None, weighted: bool, seed: int = SEED) -> G
 
 def scored(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     """(id, label, probability, prediction) for labelled rows."""
-    out = model.transform(_model_input(rows))
+    out = model.transform(model_input(rows))
     p = vector_to_array("probability")[1]
     return out.select(
         "id",
@@ -257,84 +243,6 @@ def evaluation(scores: DataFrame) -> dict[str, float]:
     }
 
 
-def rebalance(rows: DataFrame, sampler: str) -> DataFrame:
-    """Oversample with the named sampler, then undersample to equal classes."""
-    oversampled = SAMPLERS[sampler](rows).select(
-        F.col("row_id").alias("id"), F.col("fraud_label").alias("label"), F.col("features").alias("vec")
-    )
-    return undersample(oversampled)
-
-
-def grid_search(
-    rows: DataFrame,
-    folds: DataFrame,
-    sampler: str,
-    weight: float | None,
-    grid: list[dict[str, float]] | None = None,
-    parallelism: int = 4,
-) -> DataFrame:
-    """Mean held-out metrics of each setting over the folds, ranked by recall.
-
-    Each fold's training part is resampled once and checkpointed; the settings
-    are then fitted concurrently on it, and the held-out fold is scored as is.
-    """
-    spark = rows.sparkSession
-    storage.work_root(spark)
-    grid = grid or full_grid()
-    labelled = rows.join(folds.select(F.col("transaction_id").alias("id"), "fold"), "id")
-    results: list[dict[str, float]] = []
-    fold_ids = [r["fold"] for r in folds.select("fold").distinct().orderBy("fold").collect()]
-    per_setting: dict[int, list[dict[str, float]]] = {i: [] for i in range(len(grid))}
-    for fold in fold_ids:
-        fit_rows = rebalance(labelled.filter(F.col("fold") != fold).drop("fold"), sampler)
-        train = _model_input(fit_rows, weight).checkpoint()
-        held_out = labelled.filter(F.col("fold") == fold).drop("fold").checkpoint()
-
-        def run(index: int) -> tuple[int, dict[str, float]]:
-            model = gbt(grid[index], weighted=weight is not None).fit(train)
-            return index, evaluation(scored(model, held_out))
-
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            for index, result in pool.map(run, range(len(grid))):
-                per_setting[index].append(result)
-    for index, setting in enumerate(grid):
-        scores = per_setting[index]
-        mean = {m: sum((s[m] or 0.0) for s in scores) / len(scores) for m in ("roc_auc", "f1", "recall", "precision")}
-        results.append({**setting, **mean, "order": index})
-    ranked = sorted(results, key=lambda r: (-r["recall"], r["order"]))
-    rows_out = [
-        (
-            int(r["trees"]), int(r["max_depth"]), float(r["learning_rate"]), float(r["subsample"]),
-            float(r["feature_subsample"]), float(r["min_gain"]), int(r["min_child_weight"]),
-            float(r["roc_auc"]), float(r["f1"]), float(r["recall"]), float(r["precision"]), rank + 1,
-        )
-        for rank, r in enumerate(ranked)
-    ]
-    return spark.createDataFrame(
-        rows_out,
-        "trees int, max_depth int, learning_rate double, subsample double, feature_subsample double, "
-        "min_gain double, min_child_weight int, roc_auc double, f1 double, recall double, precision double, rank int",
-    )
-
-
-def select_best(results: dict[str, DataFrame]) -> DataFrame:
-    """Highest mean recall over the samplers' results; ties go to the earlier
-    sampler, then the better rank. Always returns one row."""
-    spark = next(iter(results.values())).sparkSession
-    parts = [
-        df.select(F.lit(name).alias("sampler"), F.lit(i).alias("_order"), "*")
-        for i, (name, df) in enumerate(results.items())
-    ]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    best = union.orderBy(F.col("recall").desc(), "_order", "rank").limit(1)
-    return best.select(
-        "sampler", "trees", "max_depth", "learning_rate", "subsample", "feature_subsample", "min_gain",
-        "min_child_weight", "recall",
-    )
-
-
 # ---------------------------------------------------------------------- jobs
 
 
@@ -445,7 +353,7 @@ def train_on_history(history: DataFrame, folder: str) -> None:
     the model with its text encodings in ``folder``."""
     codes = storage.materialized(label_codes(history))
     rows = feature_table(history, codes).select(F.col("transaction_id").alias("id"), "label", F.col("features").alias("vec"))
-    gbt(None, weighted=False).fit(_model_input(rows)).save(f"{folder}/model")
+    gbt(None, weighted=False).fit(model_input(rows)).save(f"{folder}/model")
     codes.write.parquet(f"{folder}/codes")
 
 

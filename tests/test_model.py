@@ -1,5 +1,4 @@
 import math
-import random
 
 from pyspark.sql import functions as F
 
@@ -41,38 +40,3 @@ def test_codes_positions_and_features_agree(spark, small_dir):
         value = r["features"][city_index]
         assert (r["position"] is None and math.isnan(value)) or r["position"] == value
     assert all(len(r["features"]) == 23 for r in features.limit(50).collect())
-
-
-def test_select_best_prefers_recall_then_sampler_then_rank(spark):
-    schema = (
-        "trees int, max_depth int, learning_rate double, subsample double, feature_subsample double, "
-        "min_gain double, min_child_weight int, roc_auc double, f1 double, recall double, precision double, rank int"
-    )
-    a = spark.createDataFrame([(50, 5, 0.1, 1.0, 1.0, 0.0, 3, 0.7, 0.5, 0.8, 0.4, 1)], schema)
-    b = spark.createDataFrame([(100, 7, 0.1, 1.0, 1.0, 0.0, 3, 0.7, 0.5, 0.8, 0.4, 1)], schema)
-    zero = spark.createDataFrame([(50, 5, 0.1, 1.0, 1.0, 0.0, 3, 0.5, 0.0, 0.0, 0.0, 1)], schema)
-    best = model.select_best({"smote": a, "borderline_smote": b, "svm_smote": zero}).first()
-    assert best["sampler"] == "smote" and best["trees"] == 50 and best["recall"] == 0.8
-    only_zero = model.select_best({"smote": zero, "borderline_smote": zero}).first()
-    assert only_zero["sampler"] == "smote" and only_zero["recall"] == 0.0
-
-
-def test_grid_search_ranks_settings(spark):
-    rng = random.Random(4)
-    rows = []
-    for i in range(240):
-        label = 1 if i % 4 == 0 else 0
-        rows.append((f"T{i:03d}", label, [rng.random() + 2.0 * label, rng.random(), rng.random()]))
-    data = spark.createDataFrame(rows, "id string, label int, vec array<double>")
-    folds = spark.createDataFrame(
-        [(r[0], bool(r[1]), i % 3) for i, r in enumerate(rows)], "transaction_id string, fraud_label boolean, fold int"
-    )
-    grid = [
-        dict(trees=2, max_depth=2, learning_rate=0.1, subsample=1.0, feature_subsample=1.0, min_gain=0.0, min_child_weight=1),
-        dict(trees=3, max_depth=3, learning_rate=0.1, subsample=1.0, feature_subsample=1.0, min_gain=0.0, min_child_weight=1),
-    ]
-    result = model.grid_search(data, folds, "smote", 3.0, grid=grid, parallelism=2).collect()
-    assert sorted(r["rank"] for r in result) == [1, 2]
-    best = min(result, key=lambda r: r["rank"])
-    assert best["recall"] == max(r["recall"] for r in result)
-    assert all(0 <= r[m] <= 1 for r in result for m in ("roc_auc", "f1", "recall", "precision"))
