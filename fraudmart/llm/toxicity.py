@@ -28,8 +28,8 @@ from fraudmart.llm.shared import stored
 CATEGORIES = ("low_quality", "toxic")
 TRAINING_ROWS = 20_000
 VOCABULARY = 1 << 18
-# Different training texts that a word must be in, and their share in large samples;
-# words of fewer texts say nothing about others.
+# Training texts that a word must be in, and their share in large samples; words of
+# fewer texts say nothing about others.
 MIN_TEXTS = 3
 MIN_SHARE = 1 / 2000
 FOLDS = 3
@@ -153,16 +153,15 @@ def fit_chain(
     )
     if chosen.select("_fold").distinct().count() < 2:
         return Chain(categories)
-    worded = chosen.select("*", F.udf(words, "array<string>")("text").alias("_words"), F.xxhash64("text").alias("_text")).drop("text").persist()
-    different = worded.dropDuplicates(["_text"])
-    least = float(max(MIN_TEXTS, ceil(MIN_SHARE * different.count())))
-    found = different.select(F.explode(F.array_distinct("_words")).alias("word")).groupBy("word").count()
+    worded = chosen.withColumn("_words", F.udf(words, "array<string>")("text")).drop("text").persist()
+    least = float(max(MIN_TEXTS, ceil(MIN_SHARE * worded.count())))
+    found = worded.select(F.explode(F.array_distinct("_words")).alias("word")).groupBy("word").count()
     if found.where(F.col("count") >= least).isEmpty():
         worded.unpersist()
         return Chain(categories)
-    counter = CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=VOCABULARY, minDF=least).fit(different)
+    counter = CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=VOCABULARY, minDF=least).fit(worded)
     weigh = Normalizer(inputCol="_counts", outputCol="_weights")
-    rows = weigh.transform(counter.transform(worded)).drop("_text", "_words", "_counts").persist()
+    rows = weigh.transform(counter.transform(worded)).drop("_words", "_counts").persist()
     kept = [worded, rows]
     models: list[LogisticRegressionModel] = []
     earlier: list[str] = []
