@@ -407,35 +407,36 @@ def star_row_counts(star: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def check_fact_grain(spark: SparkSession, data_dir: str, star: dict[str, DataFrame]) -> None:
-    """Stored fact rows must equal the distinct transaction ids of both sources,
-    and keys must run 1..N without repeats."""
-    db = read_database(spark, data_dir)["db_transaction"].select(F.col("id").alias("transaction_id"))
-    ids = db.unionByName(stored_validated(spark, data_dir).select("transaction_id"))
-    expected = ids.agg(F.count_distinct("transaction_id").alias("n"))
-    stored = star["fact_transaction"].agg(
-        F.count(F.lit(1)).alias("rows"),
+def check_fact_keys(star: dict[str, DataFrame]) -> None:
+    """The fact's keys must run 1..N without repeats."""
+    row = star["fact_transaction"].agg(
+        F.count("transaction_tk").alias("rows"),
         F.count_distinct("transaction_tk").alias("keys"),
-        F.max("transaction_tk").alias("top"),
-    )
-    row = expected.crossJoin(stored).first()
-    if not (row["n"] == row["rows"] == row["keys"] == (row["top"] or 0)):
-        raise AssertionError(f"fact_transaction grain check failed: {row.asDict()}")
+        F.coalesce(F.max("transaction_tk"), F.lit(0)).alias("top"),
+    ).first()
+    if not row["rows"] == row["keys"] == row["top"]:
+        raise AssertionError(f"fact_transaction keys are not dense: {row.asDict()}")
 
 
-def _checked_counts(spark: SparkSession, data_dir: str, star: dict[str, DataFrame]) -> DataFrame:
-    """Check the fact grain and every table's stored row count against its
-    sources, and report the stored row counts."""
-    check_fact_grain(spark, data_dir, star)
-    failed = star_row_count_check(star, expected_star_counts(spark, data_dir)).filter(~F.col("ok")).collect()
+def _checked_counts(
+    spark: SparkSession, data_dir: str, star: dict[str, DataFrame], as_of: str | datetime
+) -> DataFrame:
+    """Check the fact's keys and the rows written to every table against its sources,
+    and report the rows written. They were counted during the load, so that no stored
+    table is read to count it."""
+    check_fact_keys(star)
+    folder = storage.open_version(spark, _star_folder(spark, data_dir, as_of))
+    written = {name: storage.stored_rows(spark, f"{folder}/{name}") for name in STAR_TABLES}
+    expected = expected_star_counts(spark, data_dir)
+    failed = {name: (written[name], n) for name, n in expected.items() if written[name] != n}
     if failed:
-        raise AssertionError(f"stored star row counts differ from their sources: {[r.asDict() for r in failed]}")
-    return star_row_counts(star)
+        raise AssertionError(f"stored and expected rows differ: {failed}")
+    return spark.createDataFrame(list(written.items()), "table_name string, rows bigint")
 
 
 def warehouse_etl(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
     """Build the star anew, replace the stored one and check it."""
-    return _checked_counts(spark, data_dir, load_star(spark, data_dir, as_of, reload=True))
+    return _checked_counts(spark, data_dir, load_star(spark, data_dir, as_of, reload=True), as_of)
 
 
 def warehouse_etl_restart(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -446,7 +447,7 @@ def warehouse_etl_restart(spark: SparkSession, data_dir: str, as_of: str | datet
         load_star(spark, data_dir, as_of, reload=True, stop_after=3)
     except LoadInterrupted:
         pass
-    return _checked_counts(spark, data_dir, load_star(spark, data_dir, as_of, reload=True))
+    return _checked_counts(spark, data_dir, load_star(spark, data_dir, as_of, reload=True), as_of)
 
 
 def star_row_count_check(star: dict[str, DataFrame], expected: dict[str, int]) -> DataFrame:

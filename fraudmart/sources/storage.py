@@ -18,9 +18,11 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _APP_FOLDER = "fraudmart"
+_ROWS = "_ROWS-"  # an empty file of this name and a number notes a table's rows
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -55,6 +57,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _create_empty(spark: SparkSession, path: str) -> None:
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.create(jpath).close()
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
@@ -111,10 +118,25 @@ def ensure_published(spark: SparkSession, table_dir: str, build) -> DataFrame:
     """Read the committed table, or build it with ``build()`` and publish it."""
     folder = committed_attempt(spark, table_dir)
     if folder is None:
-        folder = publish_parquet(build(), table_dir)
+        written = Observation()
+        folder = publish_parquet(build().observe(written, F.count(F.lit(1)).alias("rows")), table_dir)
+        _create_empty(spark, f"{folder}/{_ROWS}{written.get['rows']}")
     return spark.read.parquet(folder)
 
 
+def stored_rows(spark: SparkSession, table_dir: str) -> int | None:
+    """Rows of a stored table, as counted while it was written; None if there is no such table.
+
+    They are counted again only if the load stopped before it noted them.
+    """
+    folder = committed_attempt(spark, table_dir)
+    if folder is None:
+        return None
+    fs, path = _hadoop_fs(spark, folder)
+    notes = [name for status in fs.listStatus(path) if (name := status.getPath().getName()).startswith(_ROWS)]
+    return int(notes[0].removeprefix(_ROWS)) if notes else spark.read.parquet(folder).count()
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """``df`` written to the shared folder and read back, so that the planner knows its size."""
     return df.sparkSession.read.parquet(publish_parquet(df, f"{work_root(df.sparkSession)}/materialized/{uuid.uuid4().hex}"))
@@ -146,8 +168,7 @@ def open_version(spark: SparkSession, base: str, *, reload: bool = False) -> str
 def complete_version(spark: SparkSession, version: str) -> None:
     """Let readers see a version whose tables are all stored."""
     if not _complete(spark, version):
-        fs, path = _hadoop_fs(spark, f"{version}/_COMPLETE")
-        fs.create(path).close()
+        _create_empty(spark, f"{version}/_COMPLETE")
 
 
 def _loads(spark: SparkSession, store: str) -> list[str]:

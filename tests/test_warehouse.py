@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.text import title_case
 from fraudmart.plans import export, warehouse
+from fraudmart.sources import storage
 from fraudmart.sources.tables import SCHEMAS, read_database
 from tests.helpers import valid_rows
 
@@ -140,3 +141,22 @@ def test_reload_replaces_the_star_only_when_complete(spark, small_dir):
         assert not set(after[name].inputFiles()) & set(before[name].inputFiles())
         assert after[name].exceptAll(before[name]).isEmpty() and before[name].exceptAll(after[name]).isEmpty()
     assert warehouse.load_star(spark, small_dir, other)["dim_card"].inputFiles() == after["dim_card"].inputFiles()
+
+
+def test_load_counts_rows_while_it_writes_them(spark, small_dir):
+    reported = {r["table_name"]: r["rows"] for r in warehouse.warehouse_etl(spark, small_dir, "2026-08-01 00:00:00").collect()}
+    star = warehouse.load_star(spark, small_dir, "2026-08-01 00:00:00")
+    assert reported == {name: table.count() for name, table in star.items()}
+
+
+def test_stored_rows_are_known_without_reading(spark, tmp_path):
+    assert storage.stored_rows(spark, f"{tmp_path}/absent") is None
+    for name, rows in (("some", spark.range(1234).repartition(5)), ("none", spark.range(0)), ("filtered", spark.range(9).where("id > 10"))):
+        table = storage.ensure_published(spark, f"{tmp_path}/{name}", lambda rows=rows: rows)
+        counted = storage.stored_rows(spark, f"{tmp_path}/{name}")
+        assert counted == table.count()
+        for note in tmp_path.glob(f"{name}/attempt=*/_ROWS-*"):
+            assert note.name == f"_ROWS-{counted}"
+            note.unlink()
+        # A load that stopped before it noted the number
+        assert storage.stored_rows(spark, f"{tmp_path}/{name}") == counted
