@@ -91,16 +91,18 @@ def _output_dir(spark: SparkSession, data_dir: str) -> str:
     return storage.job_folder(spark, "stream_ingest", fingerprint)
 
 
-def stream_transaction_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the transaction file into the change log and return the upserted table."""
+def streamed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upserted table, after all that the delivered file holds went through the stream."""
     output_dir = _output_dir(spark, data_dir)
     run_ingest(spark, data_dir, output_dir, file_pattern="txn_file*.parquet")
     return upserted(spark, output_dir)
 
 
+def stream_transaction_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the transaction file into the change log and return the upserted table."""
+    return streamed_transactions(spark, data_dir)
+
+
 def daily_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day, per-merchant-category totals over the streamed, upserted table."""
-    output_dir = _output_dir(spark, data_dir)
-    run_ingest(spark, data_dir, output_dir, file_pattern="txn_file*.parquet")
-    return daily_totals(upserted(spark, output_dir))
-
+    return daily_totals(streamed_transactions(spark, data_dir))
