@@ -317,30 +317,47 @@ def _indicators(code: Column, width: int) -> Column:
     )
 
 
+def _one_hot_vector(values: Column, widths: dict[str, int]) -> Column:
+    """Model vector of the 23 encoded ``values``: numbers and flags as they are, and one
+    indicator per training category, none dropped; null or unseen text sets none."""
+    plain = [values[i] for i, c in enumerate(FEATURES) if c not in TEXT_FEATURES]
+    onehot = [_indicators(values[i], max(widths.get(c, 1), 1)) for i, c in enumerate(FEATURES) if c in TEXT_FEATURES]
+    return array_to_vector(F.concat(F.array(*plain), *onehot))
+
+
+class Baseline:
+    """Default boosted trees on one-hot text features, fitted to 80% of a dataset.
+
+    ``test`` has the other rows: transaction_id, label (0.0 or 1.0) and ``values``, the
+    encoded features in the order of ``FEATURES``.
+    """
+
+    def __init__(self, dataset: DataFrame):
+        rows = dataset.join(holdout_split(dataset), "transaction_id")
+        codes = label_codes(rows.filter(F.col("split") == "train"))
+        self._widths = {r["column_name"]: r["n"] for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+        values = [
+            F.col(f"{c}_code") if c in TEXT_FEATURES else F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in FEATURES
+        ]
+        encoded = with_codes(rows, codes).select(
+            "transaction_id", "split", F.col("fraud_label").cast("double").alias("label"), F.array(*values).alias("values")
+        )
+        train = encoded.filter(F.col("split") == "train").select("label", _one_hot_vector(F.col("values"), self._widths).alias("features"))
+        self._model = GBTClassifier(seed=SEED).fit(train)
+        self.test = encoded.filter(F.col("split") == "test").drop("split")
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``probability`` to rows with ``values``; ``label`` becomes a boolean."""
+        scored = self._model.transform(rows.withColumn("features", _one_hot_vector(F.col("values"), self._widths)))
+        kept = [c for c in rows.columns if c not in ("label", "values")]
+        return scored.select(*kept, (F.col("label") == 1.0).alias("label"), vector_to_array("probability")[1].alias("probability"))
+
+
 def fraud_model_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default boosted trees on one-hot text features with an 80/20 holdout;
     the classification report on the test rows with ROC AUC and average precision."""
-    dataset = _dataset(spark, data_dir)
-    split = holdout_split(dataset)
-    rows = dataset.join(split, "transaction_id")
-    train = rows.filter(F.col("split") == "train")
-    codes = label_codes(train)
-    indexed = with_codes(rows, codes).select(
-        "transaction_id",
-        "split",
-        F.col("fraud_label").cast("double").alias("label"),
-        *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in (*NUMERIC_FEATURES, *FLAG_FEATURES)],
-        *[f"{c}_code" for c in TEXT_FEATURES],
-    )
-    widths = {r["column_name"]: r["n"] for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    # One indicator per training category, none dropped; null or unseen sets none.
-    onehot = [_indicators(F.col(f"{c}_code"), max(widths.get(c, 1), 1)) for c in TEXT_FEATURES]
-    vec = F.concat(F.array(*[F.col(c) for c in (*NUMERIC_FEATURES, *FLAG_FEATURES)]), *onehot)
-    table = indexed.select("transaction_id", "split", "label", array_to_vector(vec).alias("features"))
-    model = GBTClassifier(seed=SEED).fit(table.filter(F.col("split") == "train"))
-    test = model.transform(table.filter(F.col("split") == "test"))
-    p = vector_to_array("probability")[1]
-    scores = test.select((F.col("label") == 1.0).alias("label"), p.alias("probability"))
+    baseline = Baseline(_dataset(spark, data_dir))
+    scores = baseline.score(baseline.test)
     report = metrics.classification_report(scores, "label", F.col("probability") >= THRESHOLD)
     curve = metrics.roc_auc(scores, "label", "probability").select("roc_auc").crossJoin(
         metrics.average_precision(scores, "label", "probability")
