@@ -2,13 +2,17 @@
 
 The next word is predicted in three factors: its class, its cell within the class
 and the word within its cell. The first two are softmax models over hashed n-gram
-and skip features of the words before it; the last is the word's smoothed share of
-its cell. The most frequent words have a cell of their own, all others share cells
-by their ending, so the softmax layers stay small however many words there are.
+and skip features of the words before it; the last starts from the word's smoothed
+share of its cell and weighs it by the hashed word before it. The most frequent words
+have a cell of their own, all others share cells by their ending, so the softmax layers
+stay small however many words there are.
 
 Training is distributed: in each round every task adds up how often features and
 targets met in its share of the documents and how often the model expected them to.
-The sums, whose size is fixed, give the next step of the weights.
+The sums, whose size is fixed, give the next step of the weights. The weights of words
+in their contexts are a table instead, which grows with the corpus: it has a weight for
+each pair of a word and a context that met, and is joined to the texts when they are
+scored. Only the weights of the most common words travel to where texts are read.
 """
 
 from __future__ import annotations
@@ -30,11 +34,13 @@ COMMON = 1 << 16  # words whose counts are looked up where a text is read
 PAIR_ROWS = SLOT_ROWS = 1 << 13
 ROUNDS = 3
 STEP = 0.6
+CONTEXTS = 64  # hashes of the word before, which weigh a word within its cell
+PRIOR = 0.1  # meetings of a word and a context that are taken as expected
 _MERGE = 2_000_000
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
-_END = np.uint64(0xE1)
+_END = np.uint64(0xE1 * CONTEXTS)
 
 
 class _Text:
@@ -60,9 +66,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of a run of texts: 64-bit word hashes, ending cells and tokens per text.
+    """Tokens of a run of texts: word hashes, ending cells and tokens per text.
 
-    Every text has one more token, its end.
+    Every text has one more token, its end. Hashes are multiples of ``CONTEXTS``, so
+    that a context can be added to them.
     """
     _Text.reserve(len(data) + 1)
     data = _Text.lower[data]
@@ -75,7 +82,7 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     ends = np.flatnonzero(inside & ~after) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _Text.powers[: len(data)], out=sums[1:])
-    words = _mixed((sums[ends] - sums[starts]) * _Text.inverses[starts])
+    words = _mixed((sums[ends] - sums[starts]) * _Text.inverses[starts]) & ~np.uint64(CONTEXTS - 1)
     tail = np.zeros(len(words), np.uint64)
     for back in (1, 2, 3):
         at = ends - back
@@ -89,6 +96,13 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return hashes, cells + FREQUENT, counts
 
 
+def contexts(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Hash of the word before each token; a text starts as if after an end."""
+    before = np.roll(hashes, 1)
+    before[np.cumsum(counts) - counts] = _END
+    return (before >> np.uint64(32)) % np.uint64(CONTEXTS)
+
+
 @dataclass
 class Model:
     """What a task needs to know of the corpus; its size doesn't depend on the corpus."""
@@ -149,18 +163,18 @@ def _merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a task's words, in parts of bounded size."""
+    """Count a task's words in each context, in parts of bounded size."""
 
     def out(parts):
         found, cells, n = _merged(parts)
         arrays = [pa.array(found.view(np.int64)), pa.array(cells.astype(np.int32)), pa.array(n)]
-        return pa.RecordBatch.from_arrays(arrays, names=["word", "ending", "n"])
+        return pa.RecordBatch.from_arrays(arrays, names=["key", "ending", "n"])
 
     parts: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
         for _, data, offsets in byte_chunks(batch, 1):
-            hashes, cells, _ = tokens(data, offsets)
-            parts.append(_merged([(hashes, cells, np.ones(len(hashes)))]))
+            hashes, cells, counts = tokens(data, offsets)
+            parts.append(_merged([(hashes | contexts(hashes, counts), cells, np.ones(len(hashes)))]))
             if sum(len(p[0]) for p in parts) > _MERGE:
                 parts = [_merged(parts)]
                 if len(parts[0][0]) > _MERGE // 2:
@@ -216,6 +230,63 @@ def _train_step(texts: DataFrame, model: Model) -> None:
         weights[row[own]] += STEP * np.log((seen + 1) / (expected + 1))
 
 
+def _word_and_context(key: Column) -> tuple[Column, Column]:
+    return key.bitwiseAND(F.lit(-CONTEXTS)), key.bitwiseAND(F.lit(CONTEXTS - 1)).cast("int")
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """Every word of the texts with its ending cell, its count ``n`` and its count in each context (``seen``)."""
+    word, context = _word_and_context(F.col("key"))
+    return (
+        texts.mapInArrow(_count, "key long, ending int, n long")
+        .select(word.alias("word"), context.alias("context"), "ending", "n")
+        .repartition("word")
+        .groupBy("word", "context")
+        .agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
+        # A word has CONTEXTS contexts at most.
+        .groupBy("word")
+        .agg(F.first("ending").alias("ending"), F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("seen"))
+    )
+
+
+def weigh_words(words: DataFrame, totals: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Weights of words in their contexts, and the sum that makes them chances again.
+
+    ``words`` has a ``cell``; a word's share of it is (n + 1) / ``totals[cell]``. A
+    weight is the log10 of how much more often a word met a context than its share says.
+    Returns the words with ``weights`` (context -> weight; others are 0) and, for each
+    cell and context, the log10 of the weighted shares' sum.
+    """
+    spark = words.sparkSession
+    size = len(totals)
+
+    def grid(rows: DataFrame, value: Column) -> np.ndarray:
+        # One row for each cell and context.
+        found = rows.groupBy("cell", "context").agg(F.sum(value).cast("double").alias("value")).toArrow()
+        out = np.zeros((size, CONTEXTS))
+        out[found.column("cell").to_numpy(), found.column("context").to_numpy()] = found.column("value").to_numpy()
+        return out
+
+    meetings = grid(words.select("cell", F.inline("seen")), F.col("n"))
+    cells = [(i, float(totals[i]), (meetings[i] / totals[i]).tolist()) for i in range(size)]
+    rates = F.broadcast(spark.createDataFrame(cells, "cell int, total double, rates array<double>"))
+
+    def weight(seen: Column) -> Column:
+        expected = F.get("rates", seen["context"]) * (F.col("n") + 1)
+        return F.log10((seen["n"] + PRIOR) / (expected + PRIOR)).cast("float")
+
+    weighed = words.join(rates, "cell").select(
+        "word",
+        "cell",
+        "n",
+        ((F.col("n") + 1) / F.col("total")).alias("share"),
+        F.map_from_arrays("seen.context", F.transform("seen", weight)).alias("weights"),
+    )
+    gain = F.col("share") * (F.pow(F.lit(10.0), F.col("weight")) - 1)
+    sums = grid(weighed.select("cell", "share", F.explode("weights").alias("context", "weight")), gain)
+    return weighed.drop("share"), np.log10(1 + sums)
+
+
 def held_out(doc_id: Column) -> Column:
     """The documents that are only scored: a fixed seventh."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
@@ -229,24 +300,22 @@ def score(documents: DataFrame) -> DataFrame:
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability under add-one word counts)
     and ``score`` (log10 probability under the model). Words are told apart by
-    64-bit hashes. Repeated rows are scored apart. Without a training document,
+    58 bits of a hash. Repeated rows are scored apart. Without a training document,
     every word is unknown; an empty table gives no row.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
     training = texts.where(~held_out(F.col("doc_id")))
-    counts = stored(
-        training.mapInArrow(_count, "word long, ending int, n long").groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
-    )
+    counts = stored(count_words(training))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     # At most COMMON pairs of numbers, and one row for each cell, reach the driver.
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON).select("word", "n").toArrow()
     words, times = common.column("word").to_numpy().view(np.uint64), common.column("n").to_numpy()
     own = spark.createDataFrame([(int(w), i) for i, w in enumerate(words[:FREQUENT].view(np.int64))], "word long, own int")
-    grouped = counts.join(F.broadcast(own), "word", "left").groupBy(F.coalesce("own", "ending").alias("cell"))
+    placed = counts.join(F.broadcast(own), "word", "left").withColumn("cell", F.coalesce("own", "ending"))
     cell_tokens, cell_words = np.zeros(CLASSES * SLOTS), np.zeros(CLASSES * SLOTS)
-    for row in grouped.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).collect():
+    for row in placed.groupBy("cell").agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).collect():
         cell_tokens[row["cell"]], cell_words[row["cell"]] = row["tokens"], row["words"]
     order = np.argsort(words[:FREQUENT])
     model = Model(words[:FREQUENT][order], order, cell_tokens, cell_words)
@@ -255,10 +324,17 @@ def score(documents: DataFrame) -> DataFrame:
         _train_step(training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == step), model)
 
     order = np.argsort(words)
-    shared = spark.sparkContext.broadcast((model, words[order], times[order]))
+    words, times = words[order], times[order]
+    weighed, sums = weigh_words(placed, model.cell_total)
+    # COMMON x CONTEXTS small numbers at most.
+    places = spark.createDataFrame(pa.table({"word": words.view(np.int64), "place": np.arange(len(words), dtype=np.int32)}))
+    found = weighed.join(F.broadcast(places), "word").select("place", F.explode("weights").alias("context", "weight")).toArrow()
+    weights = np.zeros((len(words), CONTEXTS), np.float32)
+    weights[found.column("place").to_numpy(), found.column("context").to_numpy()] = found.column("weight").to_numpy()
+    shared = spark.sparkContext.broadcast((model, words, times, weights, sums))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, words, times = shared.value
+        model, words, times, weights, sums = shared.value
         for batch in batches:
             for first, data, offsets in byte_chunks(batch, 1):
                 hashes, endings, sizes = tokens(data, offsets)
@@ -268,11 +344,13 @@ def score(documents: DataFrame) -> DataFrame:
                 at = np.arange(len(cells))
                 context = np.log10(model.chances(class_rows, model.class_weights, model.class_bias)[at, group])
                 context = context + np.log10(model.chances(slot_rows, model.slot_weights, model.slot_bias[group])[at, slot])
-                context = context - np.log10(model.cell_total[cells])
+                before = contexts(hashes, sizes)
+                context = context - np.log10(model.cell_total[cells]) - sums[cells, before]
                 place = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
                 known = words[place] == hashes if len(words) else np.zeros(len(hashes), bool)
                 share = np.zeros(len(hashes))
                 share[known] = np.log10(times[place[known]] + 1.0)
+                context[known] += weights[place[known], before[known]]
                 starts = np.cumsum(sizes) - sizes
                 rare = np.concatenate([[0], np.cumsum(np.add.reduceat(~known, starts, dtype=np.int64))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -282,18 +360,24 @@ def score(documents: DataFrame) -> DataFrame:
                         pa.array(np.add.reduceat(known, starts, dtype=np.int64)),
                         pa.array(np.add.reduceat(share, starts)),
                         pa.array(np.add.reduceat(context.astype(np.float64), starts)),
-                        pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known].view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(rare), pa.array((hashes | before)[~known].view(np.int64))),
                     ],
                     names=["doc_id", "n_tokens", "known", "share", "context", "rare"],
                 )
 
     schema = "doc_id long, n_tokens long, known long, share double, context double, rare array<long>"
     measured = stored(texts.mapInArrow(measure, schema).withColumn("row", F.monotonically_increasing_id()))
+    word, context = _word_and_context(F.col("key"))
     rare = (
-        measured.select("row", F.explode("rare").alias("word"))
-        .join(counts, "word")
+        measured.select("row", F.explode("rare").alias("key"))
+        .select("row", word.alias("word"), context.alias("context"))
+        .join(weighed, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_share"))
+        .agg(
+            F.count("*").alias("rare_known"),
+            F.sum(F.log10(F.col("n") + 1.0)).alias("rare_share"),
+            F.sum(F.try_element_at("weights", F.col("context"))).alias("rare_weight"),
+        )
     )
     share = F.col("share") + F.coalesce("rare_share", F.lit(0.0))
     return measured.drop("rare").join(rare, "row", "left").select(
@@ -303,5 +387,5 @@ def score(documents: DataFrame) -> DataFrame:
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (share - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (share + F.col("context")).alias("score"),
+        (share + F.col("context") + F.coalesce("rare_weight", F.lit(0.0))).alias("score"),
     )

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 pytest.importorskip("fraudmart.llm")
 from fraudmart.llm import line_dedup, maxent_lm, mixing, packing, simhash, token_counts, toxicity, url_filter  # noqa: E402
@@ -173,6 +174,51 @@ def test_base_score_and_known_tokens_follow_their_definition(documents):
         assert found[i]["score"] < 0
 
 
+def _chained_texts(count, seed):
+    """Invented texts of 3000 words, in which every word has three that follow it."""
+    draw = np.random.default_rng(seed)
+    word = draw.integers(3000, size=count)
+    columns = [word]
+    for _ in range(60):
+        word = (word * 7 + 11 + draw.integers(3, size=count)) % 3000
+        columns.append(word)
+    return [" ".join(f"w{x}" for x in row) for row in np.column_stack(columns)]
+
+
+def test_more_text_teaches_which_words_follow_which(spark):
+    ids = [i for i in range(2400) if zlib.crc32(str(i).encode()) % 7 != 2]
+    unseen = [i for i in range(2400) if i not in set(ids)][:100]
+    texts = _chained_texts(1700, 5)
+
+    def held_out_scores(size):
+        rows = [*zip(ids[:size], texts), *zip(unseen, texts[1600:])]
+        scores = maxent_lm.score(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out")
+        return scores.selectExpr("count(*)", "sum(score) / sum(n_tokens)", "sum(base_score) / sum(n_tokens)").first()
+
+    few, many = held_out_scores(800), held_out_scores(1600)
+    assert few[0] == many[0] == 100
+    assert few[1] > few[2] and many[1] > many[2]
+    assert many[1] > few[1] + 0.05
+
+
+def test_weighed_words_of_a_cell_share_one_chance(spark):
+    rows = [(i, " ".join(f"{a}{(i * 7 + j) % 23}x" for j, a in enumerate("abcabdaab"))) for i in range(60)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text", F.col("text").cast("binary"))
+    words = maxent_lm.count_words(texts).withColumn("cell", F.pmod("ending", F.lit(4))).cache()
+    found = words.collect()
+    totals = np.array([sum(r["n"] + 1 for r in found if r["cell"] == c) + 1 for c in range(4)])
+    assert sum(r["n"] for r in found) == 600 and all(sum(s["n"] for s in r["seen"]) == r["n"] for r in found)
+    weighed, sums = maxent_lm.weigh_words(words, totals)
+    rows = weighed.collect()
+    assert len({c for r in rows for c in r["weights"]}) > 20
+    for context in range(maxent_lm.CONTEXTS):
+        chances = 1 / totals  # of a word never seen
+        for r in rows:
+            chances[r["cell"]] += (r["n"] + 1) / totals[r["cell"]] * 10 ** r["weights"].get(context, 0.0)
+        assert np.allclose(chances / 10 ** sums[:, context], 1)
+    words.unpersist()
+
+
 def test_chain_finds_toxic_texts_it_has_not_seen(spark):
     # Invented labels: "scoundrel" marks toxic texts, "xx" marks poor ones.
     rows = [(i, f"some plain words {'scoundrel' if i % 5 == 0 else ''} {'xx' if i % 3 == 0 else ''} n{i}", int(i % 3 == 0), int(i % 5 == 0)) for i in range(300)]
