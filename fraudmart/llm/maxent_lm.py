@@ -36,7 +36,8 @@ ROUNDS = 3
 STEP = 0.6
 CONTEXTS = 64  # hashes of the word before, which weigh a word within its cell
 PRIOR = 0.1  # meetings of a word and a context that are taken as expected
-_MERGE = 2_000_000
+_MERGE = 1_500_000
+_CHUNK = 800_000  # bytes of text; a token takes over 100 times its size while it is read
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -172,7 +173,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     parts: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
-        for _, data, offsets in byte_chunks(batch, 1):
+        for _, data, offsets in byte_chunks(batch, 1, _CHUNK):
             hashes, cells, counts = tokens(data, offsets)
             parts.append(_merged([(hashes | contexts(hashes, counts), cells, np.ones(len(hashes)))]))
             if sum(len(p[0]) for p in parts) > _MERGE:
@@ -194,7 +195,7 @@ def _train_step(texts: DataFrame, model: Model) -> None:
         seen = [np.zeros(t, np.float32) for t in tables]
         expected = [np.zeros(t, np.float32) for t in tables]
         for batch in batches:
-            for _, data, offsets in byte_chunks(batch, 1):
+            for _, data, offsets in byte_chunks(batch, 1, _CHUNK):
                 hashes, endings, counts = tokens(data, offsets)
                 cells = model.cells(hashes, endings)
                 group, slot = np.divmod(cells, SLOTS)
@@ -252,8 +253,9 @@ def count_words(texts: DataFrame) -> DataFrame:
 def weigh_words(words: DataFrame, totals: np.ndarray) -> tuple[DataFrame, np.ndarray]:
     """Weights of words in their contexts, and the sum that makes them chances again.
 
-    ``words`` has a ``cell``; a word's share of it is (n + 1) / ``totals[cell]``. A
-    weight is the log10 of how much more often a word met a context than its share says.
+    ``words`` has a ``cell`` and what :func:`count_words` returns; a word's share of its
+    cell is (n + 1) / ``totals[cell]``. A weight is the log10 of how much more often a
+    word met a context than its share says.
     Returns the words with ``weights`` (context -> weight; others are 0) and, for each
     cell and context, the log10 of the weighted shares' sum.
     """
@@ -276,9 +278,7 @@ def weigh_words(words: DataFrame, totals: np.ndarray) -> tuple[DataFrame, np.nda
         return F.log10((seen["n"] + PRIOR) / (expected + PRIOR)).cast("float")
 
     weighed = words.join(rates, "cell").select(
-        "word",
-        "cell",
-        "n",
+        *[c for c in words.columns if c != "seen"],
         ((F.col("n") + 1) / F.col("total")).alias("share"),
         F.map_from_arrays("seen.context", F.transform("seen", weight)).alias("weights"),
     )
@@ -312,8 +312,9 @@ def score(documents: DataFrame) -> DataFrame:
     # At most COMMON pairs of numbers, and one row for each cell, reach the driver.
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON).select("word", "n").toArrow()
     words, times = common.column("word").to_numpy().view(np.uint64), common.column("n").to_numpy()
-    own = spark.createDataFrame([(int(w), i) for i, w in enumerate(words[:FREQUENT].view(np.int64))], "word long, own int")
-    placed = counts.join(F.broadcast(own), "word", "left").withColumn("cell", F.coalesce("own", "ending"))
+    places = pa.table({"word": common.column("word"), "place": np.arange(len(words), dtype=np.int32)})
+    own = F.when(F.col("place") < FREQUENT, F.col("place"))
+    placed = counts.join(F.broadcast(spark.createDataFrame(places)), "word", "left").withColumn("cell", F.coalesce(own, "ending"))
     cell_tokens, cell_words = np.zeros(CLASSES * SLOTS), np.zeros(CLASSES * SLOTS)
     for row in placed.groupBy("cell").agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).collect():
         cell_tokens[row["cell"]], cell_words[row["cell"]] = row["tokens"], row["words"]
@@ -324,19 +325,17 @@ def score(documents: DataFrame) -> DataFrame:
         _train_step(training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == step), model)
 
     order = np.argsort(words)
-    words, times = words[order], times[order]
     weighed, sums = weigh_words(placed, model.cell_total)
     # COMMON x CONTEXTS small numbers at most.
-    places = spark.createDataFrame(pa.table({"word": words.view(np.int64), "place": np.arange(len(words), dtype=np.int32)}))
-    found = weighed.join(F.broadcast(places), "word").select("place", F.explode("weights").alias("context", "weight")).toArrow()
+    found = weighed.where("place IS NOT NULL").select("place", F.explode("weights").alias("context", "weight")).toArrow()
     weights = np.zeros((len(words), CONTEXTS), np.float32)
     weights[found.column("place").to_numpy(), found.column("context").to_numpy()] = found.column("weight").to_numpy()
-    shared = spark.sparkContext.broadcast((model, words, times, weights, sums))
+    shared = spark.sparkContext.broadcast((model, words[order], times[order], weights[order], sums))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words, times, weights, sums = shared.value
         for batch in batches:
-            for first, data, offsets in byte_chunks(batch, 1):
+            for first, data, offsets in byte_chunks(batch, 1, _CHUNK):
                 hashes, endings, sizes = tokens(data, offsets)
                 cells = model.cells(hashes, endings)
                 group, slot = np.divmod(cells, SLOTS)
@@ -371,7 +370,7 @@ def score(documents: DataFrame) -> DataFrame:
     rare = (
         measured.select("row", F.explode("rare").alias("key"))
         .select("row", word.alias("word"), context.alias("context"))
-        .join(weighed, "word")
+        .join(weighed.where("place IS NULL"), "word")
         .groupBy("row")
         .agg(
             F.count("*").alias("rare_known"),

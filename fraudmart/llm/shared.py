@@ -33,8 +33,8 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def byte_chunks(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a binary column into runs of rows of about ``CHUNK_BYTES``.
+def byte_chunks(batch: pa.RecordBatch, column: int, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a binary column into runs of rows of about ``size`` bytes.
 
     Yields (first row, bytes of the run, offsets of its rows within them); a
     null is empty. A single longer text is a run of its own.
@@ -49,7 +49,7 @@ def byte_chunks(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, np.nd
     data = np.frombuffer(data_buffer, dtype=np.uint8) if data_buffer is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(values):
-        last = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(values))
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
