@@ -30,7 +30,8 @@ def transaction_stream(
     spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """Raw transaction rows of new files in ``source_dir``, with the declared
-    schema and each row's file position."""
+    schema and each row's file position. ``source_dir`` may be a glob pattern of
+    files and folders."""
     reader = spark.readStream.schema(TXN_FILE).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -94,7 +95,8 @@ def _output_dir(spark: SparkSession, data_dir: str) -> str:
 def streamed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserted table, after all that the delivered file holds went through the stream."""
     output_dir = _output_dir(spark, data_dir)
-    run_ingest(spark, data_dir, output_dir, file_pattern="txn_file*.parquet")
+    # A pattern, since the delivered table is either one file or a folder of files.
+    run_ingest(spark, f"{data_dir.rstrip('/')}/txn_file*.parquet", output_dir, file_pattern="*")
     return upserted(spark, output_dir)
 
 

@@ -1,10 +1,12 @@
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fraudmart.plans import validate
 from fraudmart.sources.tables import read_table
 from fraudmart.streaming import ingest
+from tests.helpers import raw_rows
 
 
 def _write_parts(spark, source, folder, names):
@@ -53,3 +55,26 @@ def test_stream_equals_batch_after_stop_and_restart(spark, small_dir):
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     raw = source.count()
     assert quarantined + spark.read.parquet(f"{out}/changes").count() == raw
+
+
+@pytest.fixture
+def delivered_folder(spark, tmp_path):
+    """Two invented transactions in a table of several files; the later file changes one of them."""
+    rows = [
+        {"transaction_id": "A", "timestamp": "2024-03-01 10:00:00", "transaction_amount": 1.0},
+        {"transaction_id": "B", "timestamp": "2024-03-01 10:10:00", "fraud_label": 1},
+        {"transaction_id": "A", "timestamp": "2024-03-01 10:20:00", "transaction_amount": 5.0},
+    ]
+    table = raw_rows(spark, rows)
+    for part in (table.where("_row < 2"), table.where("_row = 2")):
+        part.drop("_file", "_row").coalesce(1).write.parquet(f"{tmp_path}/{len(list(tmp_path.iterdir()))}")
+    folder = tmp_path / "txn_file.parquet"
+    folder.mkdir()
+    for i in range(2):
+        next((tmp_path / str(i)).glob("*.parquet")).rename(folder / f"part-{i}.parquet")
+    return str(tmp_path)
+
+
+def test_a_table_of_several_files_is_streamed_whole(spark, delivered_folder):
+    found = ingest.stream_transaction_ingest(spark, delivered_folder).collect()
+    assert {(r["transaction_id"], float(r["transaction_amount"])) for r in found} == {("A", 5.0), ("B", 10.0)}
