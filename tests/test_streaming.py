@@ -78,3 +78,8 @@ def delivered_folder(spark, tmp_path):
 def test_a_table_of_several_files_is_streamed_whole(spark, delivered_folder):
     found = ingest.stream_transaction_ingest(spark, delivered_folder).collect()
     assert {(r["transaction_id"], float(r["transaction_amount"])) for r in found} == {("A", 5.0), ("B", 10.0)}
+
+
+def test_daily_totals_cover_every_file_of_a_table(spark, delivered_folder):
+    found = ingest.daily_fraud_stream(spark, delivered_folder).collect()
+    assert [(r["transactions"], r["fraud_rows"], float(r["amount"])) for r in found] == [(2, 1, 15.0)]
