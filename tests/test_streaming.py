@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.plans import validate
 from fraudmart.sources.tables import read_table
-from fraudmart.streaming import ingest
+from fraudmart.streaming import bursts, ingest
 from tests.helpers import raw_rows
 
 
@@ -83,3 +83,8 @@ def test_a_table_of_several_files_is_streamed_whole(spark, delivered_folder):
 def test_daily_totals_cover_every_file_of_a_table(spark, delivered_folder):
     found = ingest.daily_fraud_stream(spark, delivered_folder).collect()
     assert [(r["transactions"], r["fraud_rows"], float(r["amount"])) for r in found] == [(2, 1, 15.0)]
+
+
+def test_bursts_reach_over_the_files_of_a_table(spark, delivered_folder):
+    found = bursts.card_burst_stream(spark, delivered_folder).collect()
+    assert [(r["first_at"].minute, r["last_at"].minute, r["transactions"]) for r in found] == [(10, 20, 2)]
