@@ -3,7 +3,7 @@ import math
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fraudmart.operators.keys import with_dense_key
+from fraudmart.operators.keys import with_dense_key, with_dense_key_within
 from fraudmart.operators.sampling import exact_split, seeded_rank_within
 
 
@@ -86,3 +86,10 @@ def test_quota_segments_match_full_ranking(spark):
     got = {r["key"]: r["_segment"] for r in quota_segments(df.repartition(5), 42, "t", ["key"], cuts_for, group="g").collect()}
     draws = df.withColumn("_draw", uniform(42, "t", F.col("key"))).collect()
     assert got == _brute_segments(draws, cuts_for)
+
+
+def test_numbering_within_few_groups_moves_rows_once(spark):
+    rows = spark.range(1000).select((F.col("id") % 3).alias("g"), "id")
+    numbered = with_dense_key_within(rows, "g", [F.col("id")], "k")
+    assert numbered.where(F.col("k") != F.floor(F.col("id") / 3) + 1).count() == 0
+    assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
