@@ -8,6 +8,7 @@ from math import log10
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,24 @@ def test_pieces_hold_every_token_once(documents):
     assert packing.pack(documents.limit(0), source).count() == 0
 
 
+def test_words_are_looked_up_once_for_many_texts():
+    looked_up = Counter()
+
+    class Watched(dict):
+        def get(self, word, default=None):
+            looked_up[word] += 1
+            return super().get(word, default)
+
+    encode = packing.WordTokenizer(definition("word_bpe_49k.json"))
+    encode._known = Watched()
+    # Invented texts; the last has white space outside ASCII and a separator that is part of a word.
+    texts = ["one two one", None, " two\none ", "<|endoftext|>two", "one\u3000two\x1cone"]
+    found = encode(pa.array(texts, pa.string()))
+    expected = [encode._tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in found] == expected
+    assert looked_up["one"] == looked_up["two"] == 1
+
+
 def test_token_counts_equal_the_library(documents):
     from tokenizers import Tokenizer
 
