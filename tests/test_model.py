@@ -40,3 +40,21 @@ def test_codes_positions_and_features_agree(spark, small_dir):
         value = r["features"][city_index]
         assert (r["position"] is None and math.isnan(value)) or r["position"] == value
     assert all(len(r["features"]) == 23 for r in features.limit(50).collect())
+
+
+def test_holdout_keeps_each_row_whole(spark):
+    rows = spark.range(1000).select(
+        F.concat(F.lit("T"), "id").alias("transaction_id"), F.when(F.col("id") % 3 > 0, F.col("id")).alias("amount")
+    )
+    found = model.with_holdout(rows)
+    assert found.columns == ["transaction_id", "amount", "split"]
+    assert found.drop("split").exceptAll(rows).isEmpty() and found.count() == 1000
+    assert found.filter("split = 'test'").count() == 200
+    assert found.select("transaction_id", "split").exceptAll(model.holdout_split(rows)).isEmpty()
+
+
+def test_indicators_mark_the_code_for_any_width(spark):
+    codes = spark.createDataFrame([(0.0,), (2.0,), (99.0,), (None,)], "code double")
+    for width in (3, 70):
+        for r in codes.select("code", model._indicators(F.col("code"), width).alias("set")).collect():
+            assert r["set"] == [float(r["code"] == i) for i in range(width)]
